@@ -1,0 +1,16 @@
+"""The card feature cube against an independent DuckDB statement."""
+
+from __future__ import annotations
+
+from ledgerlens.plans import card_features as CF
+from ledgerlens.plans import reference_sql
+from tests.oracle import assert_same, duck
+
+CUBE_KEY = ["client_id", "subproduto", "janela", "periodo"]
+
+
+def test_customer_cube_matches_reference_sql(spark, sf001):
+    got = CF.customer_feature_cube(spark, sf001)
+    expected = duck(sf001, reference_sql("customer_feature_cube"))
+    assert got.columns == list(expected.columns)
+    assert_same(got, expected, CUBE_KEY)
