@@ -133,7 +133,10 @@ def plan_metrics(specs: list[MetricSpec], *, exact: bool = True) -> MetricPlan:
             )
             continue
         if spec.kind in _DISTINCT:
-            agg = F.count_distinct(c) if exact else F.approx_count_distinct(c, APPROX_DISTINCT_RSD)
+            # size(collect_set) keeps the distinct values in the group buffer and
+            # merges partial sets map-side; count_distinct would add an Expand
+            # and a second shuffle.
+            agg = F.size(F.collect_set(c)).cast("bigint") if exact else F.approx_count_distinct(c, APPROX_DISTINCT_RSD)
         elif spec.kind in _SIMPLE:
             agg = _SIMPLE[spec.kind](c)
         else:

@@ -25,6 +25,7 @@ from ledgerlens.functions.timeparse import wall_clock
 from ledgerlens.operators import rules
 from ledgerlens.operators.cube import View, feature_cube, multi_view_cube
 from ledgerlens.plans import contracts as C
+from ledgerlens.session import spread
 from ledgerlens.sources.tables import read_table
 
 AS_OF = "2024-07-01"
@@ -128,9 +129,9 @@ def feature_rows(raw: DataFrame, segments: DataFrame, as_of: str | date | None =
     df = with_time(eligible_rows(raw, segments))
     if as_of is not None and lookback_days is not None:
         df = within_days(df, as_of, lookback_days)
-    return df.select(
+    return spread(df.select(
         "client_id", "estabelecimento", "subproduto", "valor", F.col("t").alias("data_transacao")
-    )
+    ))
 
 
 def views_from_contract(contract: dict, as_of: str | date) -> list[View]:
