@@ -38,10 +38,23 @@ def label_cells(df: DataFrame, keys: list[str], dimensions: list[Dimension], car
         *[F.col(c) for c in carry if c not in keys],
         *[d.label_array().alias(d.name) for d in dimensions],
     )
-    for d in dimensions:
-        others = [c for c in tagged.columns if c != d.name]
-        tagged = tagged.select(*others, F.explode(d.name).alias(d.name))
-    return tagged
+    return _explode_labels(tagged, [d.name for d in dimensions])
+
+
+def _explode_labels(df: DataFrame, names: list[str]) -> DataFrame:
+    """Explode each label array, dropping rows whose array was empty.
+
+    ``explode_outer`` plus a null filter is used instead of ``explode`` so the
+    optimizer does not infer a "non-empty array" filter and push a second
+    copy of every predicate below the projection.
+    """
+    for name in names:
+        others = [c for c in df.columns if c != name]
+        df = df.select(*others, F.explode_outer(name).alias(name))
+    cond = F.lit(True)
+    for name in names:
+        cond = cond & F.col(name).isNotNull()
+    return df.where(cond)
 
 
 def feature_cube(
@@ -153,9 +166,7 @@ def multi_view_cube(
         *[F.col(c).alias(r) for c, r in renamed.items()],
         *[per_view(lambda v, i=i: v.dimensions[i].label_array()).alias(name) for i, name in enumerate(dim_names)],
     )
-    for name in dim_names:
-        others = [c for c in labelled.columns if c != name]
-        labelled = labelled.select(*others, F.explode(name).alias(name))
+    labelled = _explode_labels(labelled, dim_names)
     group = [view_column, *all_keys, *dim_names]
     out = labelled.groupBy(*group).agg(*plan.aggregates)
     return out.select(*[F.col(c) for c in group], *plan.outputs)
