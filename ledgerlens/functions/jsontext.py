@@ -18,8 +18,10 @@ only exact parser of that grammar, applied per row as a small helper.
 from __future__ import annotations
 
 import ast
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,10 @@ CLEANUP_RULES: list[tuple[str, str]] = [
     (r"'{2,}", "'"),
 ]
 
+# Python workers get this module's code inside the pickled tasks, so they do
+# not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def replace_chain(text: str | Column, rules: list[tuple[str, str]]) -> Column:
     """Apply ``(pattern, replacement)`` rules in order, each to every match."""
