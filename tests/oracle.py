@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -14,13 +15,25 @@ TABLES = [
 ]
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Rows of a DuckDB query with their Python types (dates stay dates)."""
+
+    def __init__(self, columns: list[str], records: list[tuple]):
+        self.columns = columns
+        self._records = records
+
+    def to_dict(self, _orient: str = "records") -> list[dict]:
+        return [dict(zip(self.columns, r)) for r in self._records]
+
+
+def duck(tables_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.sql(sql).df()
+    rel = con.sql(sql)
+    return Result(list(rel.columns), rel.fetchall())
 
 
 def _norm(v):
@@ -30,6 +43,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return v.item()
@@ -54,7 +69,7 @@ def rows(df) -> list[dict]:
     return [r.asDict(recursive=True) for r in df.collect()]
 
 
-def assert_same(spark_df, expected: pd.DataFrame, key: list[str], columns: list[str] | None = None) -> None:
+def assert_same(spark_df, expected, key: list[str], columns: list[str] | None = None) -> None:
     got = rows(spark_df)
     columns = columns or list(expected.columns)
     exp = expected.to_dict("records")
@@ -72,3 +87,14 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str], columns: list[
         g = cands.pop()
         for c in columns:
             assert _same(g[c], e[c]), f"key {k(e)} column {c}: {g[c]!r} != {e[c]!r}"
+
+
+def assert_same_multiset(spark_df, expected) -> None:
+    """Same rows, counted with repeats, in any order."""
+    cols = list(expected.columns)
+    got = sorted(tuple("" if _norm(r[c]) is None else str(_norm(r[c])) for c in cols) for r in rows(spark_df))
+    exp = sorted(tuple("" if _norm(r[c]) is None else str(_norm(r[c])) for c in cols)
+                 for r in expected.to_dict("records"))
+    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    for g, e in zip(got, exp):
+        assert g == e, f"{g} != {e}"
