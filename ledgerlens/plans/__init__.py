@@ -9,10 +9,24 @@ from __future__ import annotations
 from importlib import resources
 
 
+_PACKAGES = ("ledgerlens.plans", "ledgerlens.streaming")
+
+
+def _find(name: str):
+    for pkg in _PACKAGES:
+        f = resources.files(pkg).joinpath(f"{name}.sql")
+        if f.is_file():
+            return f
+    return None
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement of job ``name`` (tables as views of their names)."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    found = _find(name)
+    if found is None:
+        raise KeyError(f"no reference statement for {name!r}")
+    return found.read_text()
 
 
 def has_reference_sql(name: str) -> bool:
-    return resources.files(__package__).joinpath(f"{name}.sql").is_file()
+    return _find(name) is not None

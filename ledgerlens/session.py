@@ -58,6 +58,8 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a handful of large row groups scans in that many tasks,
     which would serialize the row-multiplying work that follows. Tables with
     at least as many splits as cores are returned unchanged (no shuffle).
+    Use it on scan-side frames only: asking a frame that already contains a
+    shuffle for its partition count runs that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
