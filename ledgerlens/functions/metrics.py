@@ -13,9 +13,9 @@ A metric is ``{kind: [input_column, alias]}``. Kinds:
 
 All percentiles of one input column share a single array-valued
 ``percentile`` aggregate, so the group's value histogram is built once. With
-``exact=False`` percentiles use ``percentile_approx`` and distinct counts
-``approx_count_distinct``: both keep a bounded buffer per group, for groups
-too large to hold exactly.
+``exact=False`` percentiles use ``percentile_approx``, whose buffer per
+group is bounded, for groups too large to hold exactly (the cube then counts
+distinct values in two phases, see ``operators.cube``).
 """
 
 from __future__ import annotations
@@ -86,6 +86,10 @@ _SIMPLE = {
 }
 
 
+def is_distinct_kind(kind: str) -> bool:
+    return kind in _DISTINCT
+
+
 def bucket_bounds(kind: str) -> tuple[int, int | None] | None:
     """(lo, hi) of a bucket kind; hi is None for the open-ended bucket."""
     m = _BETWEEN.match(kind)

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.metrics import MetricSpec, plan_metrics
+from ledgerlens.functions.metrics import MetricSpec, is_distinct_kind, plan_metrics
 from ledgerlens.functions.slices import Dimension
 
 
@@ -71,12 +71,26 @@ def feature_cube(
     columns the dimension predicates read. Output columns: keys, one label
     column per dimension, then the metric aliases in the given order.
     """
-    plan = plan_metrics(metrics, exact=exact)
     inputs = _metric_inputs(metrics)
     cells = label_cells(df.where(_keys_present(keys)), keys, dimensions, inputs)
     group = [*keys, *[d.name for d in dimensions]]
-    out = cells.groupBy(*group).agg(*plan.aggregates)
-    return out.select(*[F.col(c) for c in group], *plan.outputs)
+    if exact:
+        plan = plan_metrics(metrics, exact=True)
+        out = cells.groupBy(*group).agg(*plan.aggregates)
+        return out.select(*[F.col(c) for c in group], *plan.outputs)
+    # Bounded-memory variant: sketches for percentiles, and distinct counts in
+    # two phases (distinct (group, value) pairs, then a count per group), so
+    # no group ever holds its whole value set and small counts stay exact.
+    distinct = [m for m in metrics if is_distinct_kind(m.kind)]
+    others = [m for m in metrics if not is_distinct_kind(m.kind)]
+    plan = plan_metrics(others, exact=False)
+    out = cells.groupBy(*group).agg(F.count(F.lit(1)).alias("__rows"), *plan.aggregates)
+    out = out.select(*[F.col(c) for c in group], *plan.outputs)
+    for m in distinct:
+        pairs = cells.where(F.col(m.column).isNotNull()).select(*group, m.column).distinct()
+        counts = pairs.groupBy(*group).agg(F.count(F.lit(1)).alias(m.alias))
+        out = out.join(counts, group, "left").withColumn(m.alias, F.coalesce(F.col(m.alias), F.lit(0)))
+    return out.select(*group, *[m.alias for m in metrics])
 
 
 def entity_profile(df: DataFrame, keys: list[str], metrics: list[MetricSpec], *, exact: bool = True) -> DataFrame:

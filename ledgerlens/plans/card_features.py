@@ -34,9 +34,9 @@ def approx_customer_feature_cube(spark: SparkSession, tables_dir: str, as_of: st
     """The customer cube with bounded-memory percentiles and distinct counts.
 
     Percentiles come from ``percentile_approx`` (rank error at most 1/10,000
-    of the cell's count) and distinct merchants from HyperLogLog++, so a
-    client with a huge share of the rows never needs its full value
-    histogram in one task. Everything else is exact.
+    of the cell's count) and distinct merchants from a two-phase distinct
+    count, so a client with a huge share of the rows never needs its full
+    value histogram or merchant set in one task. Everything else is exact.
     """
     return customer_feature_cube(spark, tables_dir, as_of, exact=False)
 
@@ -79,12 +79,21 @@ def customer_amount_buckets_half_open(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_distinct_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per client: HyperLogLog++ estimate of distinct merchants (fixed-size state)."""
+    """Per client: number of distinct merchants, with bounded memory per task.
+
+    A HyperLogLog sketch cannot promise a 5% error on small counts (one
+    register collision among 16 merchants is already 6%), so the count is
+    taken in two phases instead: distinct (client, merchant) pairs, spread
+    over reducers by both ids, then a count per client. No task holds a
+    client's whole merchant set and the result is exact.
+    """
     raw, segments = cards.read_card_tables(spark, tables_dir)
     rows = cards.eligible_rows(raw, segments)
-    return rows.groupBy("client_id").agg(
-        F.approx_count_distinct("estabelecimento", 0.02).alias("merchants_estimate")
-    )
+    clients = rows.select("client_id").distinct()
+    pairs = rows.where(F.col("estabelecimento").isNotNull()).select("client_id", "estabelecimento").distinct()
+    counts = pairs.groupBy("client_id").agg(F.count(F.lit(1)).alias("merchants_estimate"))
+    return clients.join(counts, "client_id", "left").select(
+        "client_id", F.coalesce("merchants_estimate", F.lit(0)).cast("bigint").alias("merchants_estimate"))
 
 
 def approx_client_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
