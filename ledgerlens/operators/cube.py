@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.metrics import MetricSpec, is_distinct_kind, plan_metrics
 from ledgerlens.functions.slices import Dimension
+from ledgerlens.operators.rules import union_by_name
 
 
 def label_cells(df: DataFrame, keys: list[str], dimensions: list[Dimension], carry: list[str]) -> DataFrame:
@@ -184,3 +185,17 @@ def multi_view_cube(
     group = [view_column, *all_keys, *dim_names]
     out = labelled.groupBy(*group).agg(*plan.aggregates)
     return out.select(*[F.col(c) for c in group], *plan.outputs)
+
+
+def merge_cell_frames(cube: DataFrame, frames: list[DataFrame], keys: list[str], labels: list[str]) -> DataFrame:
+    """Add product-specific frames to a cube, one row per key and cell.
+
+    Each extra frame holds the keys, the cell labels and its own feature
+    columns. Frames are stacked by column name and rows of the same key and
+    cell merge, keeping the first non-null value of every column; a cell only
+    in an extra frame becomes a row of its own.
+    """
+    stacked = union_by_name([cube, *frames])
+    group = [*keys, *labels]
+    values = [c for c in stacked.columns if c not in group]
+    return stacked.groupBy(*group).agg(*[F.first(c, ignorenulls=True).alias(c) for c in values])
