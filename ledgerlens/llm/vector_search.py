@@ -94,9 +94,12 @@ def _meet(groups: DataFrame) -> DataFrame:
     return groups.select("members").mapInArrow(compare, f"node long, found {_FOUND}")
 
 
-def _best(found: DataFrame, degree: int) -> DataFrame:
-    ranked = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False)
-    return found.groupBy("node").agg(F.slice(ranked, 1, degree).alias("found"))
+def _best(found: DataFrame, key: str, most: int, *more: Column) -> DataFrame:
+    """The ``most`` best different entries of all ``found`` lists of a key; ``more`` are further aggregates."""
+    ranked = F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("ranked")
+    # Repeated entries stand side by side.
+    different = F.filter("ranked", lambda f, i: (i == 0) | (f != F.get("ranked", i - 1)))
+    return found.groupBy(key).agg(ranked, *more).withColumn("found", F.slice(different, 1, most)).drop("ranked")
 
 
 def _first_groups(coded: DataFrame, rows: int, size: int, tables: int, seed: int) -> DataFrame:
@@ -123,7 +126,7 @@ def _first_groups(coded: DataFrame, rows: int, size: int, tables: int, seed: int
 
 def neighbour_graph(coded: DataFrame, degree: int = DEGREE, rounds: int = 3, seed: int = 11) -> DataFrame:
     """``node, found``: the nearest nodes met, best first. A node is in at most ``2 * degree`` groups a round."""
-    graph = stored(_best(_meet(_first_groups(coded, coded.count(), 128, 4, seed)), degree), "graph")
+    graph = stored(_best(_meet(_first_groups(coded, coded.count(), 128, 4, seed)), "node", degree), "graph")
     codes = coded.select(F.col("node").alias("member"), "code")
     for turn in range(rounds):
         edges = graph.select(F.col("node").alias("a"), F.explode("found.node").alias("b"))
@@ -132,7 +135,7 @@ def neighbour_graph(coded: DataFrame, degree: int = DEGREE, rounds: int = 3, see
         pairs = kept.select(F.col("a").alias("centre"), F.col("b").alias("member")).unionAll(kept.select("b", "a")).distinct()
         groups = pairs.join(codes, "member").groupBy("centre").agg(
             F.collect_list(F.struct(F.col("member").alias("node"), "code")).alias("members"))
-        graph = stored(_best(_meet(groups).unionByName(graph), degree), "graph")
+        graph = stored(_best(_meet(groups).unionByName(graph), "node", degree), "graph")
     return graph
 
 
@@ -168,9 +171,8 @@ def _walk(queries: DataFrame, coded: DataFrame, graph: DataFrame, width: int, st
         on = now.select("query_id", F.explode("ahead").alias("node")).join(around, "node").join(queries, "query_id")
         met = look(on).withColumn("left", F.array().cast("array<long>"))
         old = now.select("query_id", "found", F.concat("left", "ahead").alias("left"))
-        ranked = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False)
-        state = stored(old.unionByName(met).groupBy("query_id").agg(
-            F.slice(ranked, 1, pool).alias("found"), F.flatten(F.collect_list("left")).alias("left")), "walk")
+        left = F.flatten(F.collect_list("left")).alias("left")
+        state = stored(_best(old.unionByName(met), "query_id", pool, left), "walk")
     return state.select("query_id", "found")
 
 
