@@ -63,7 +63,7 @@ def _dimensions(periods: list[str]) -> dict[str, list[dict[str, str]]]:
 def aggregation_contract() -> dict:
     """Aggregation contract of the three card views."""
     return {
-        "feature_store": "debito",
+        "source": "debito",
         "aggregations": {
             "cliente": {
                 "grouped_by": ["client_id"],
@@ -97,7 +97,7 @@ def snapshot_contract(segment_case: dict) -> dict:
     from ``produto_origem`` (see ``cards.segment_case_rule``).
     """
     return {
-        "feature_store": "card",
+        "source": "card",
         "sanitization": {
             "remove_nulls": ["client_id"],
             "include_only": {"status_transacao": list(ACCEPTED_STATUSES)},

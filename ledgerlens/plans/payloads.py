@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.jsontext import (
@@ -73,18 +73,26 @@ def quasi_json_strict_records(spark: SparkSession, tables_dir: str) -> DataFrame
     return good.unionByName(bad)
 
 
+def one_object(text: str, members: str) -> Column:
+    """``text`` as a struct of ``members`` if it is one JSON object and nothing else, else null.
+
+    Inside brackets, text after the object is an error and a second object shows.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), f"array<struct<{members}>>", STRICT_JSON)
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
 def json_field_extract(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = ("field1", "field2", "field3")) -> DataFrame:
     """Named top-level members of ``body`` as text (strings unquoted, others as JSON)."""
     p = read_payloads(spark, tables_dir)
-    schema = ", ".join(f"{f} string" for f in fields)
-    parsed = F.from_json(F.col("body"), schema, STRICT_JSON)
+    parsed = one_object("body", ", ".join(f"{f}: string" for f in fields))
     return p.select("id_payload", *[parsed.getField(f).alias(f) for f in fields])
 
 
 def payload_body_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of ``body.field3`` with field1, field2 and the position."""
     p = read_payloads(spark, tables_dir)
-    parsed = p.select("id_payload", F.from_json(F.col("body"), BODY_SCHEMA, STRICT_JSON).alias("b"))
+    parsed = p.select("id_payload", one_object("body", BODY_SCHEMA).alias("b"))
     return parsed.select(
         "id_payload", F.col("b.field1").alias("field1"), F.col("b.field2").alias("field2"),
         F.posexplode("b.field3").alias("pos", "element"),
@@ -110,7 +118,10 @@ def payload_json_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
     only the schema text reaches the driver.
     """
     p = read_payloads(spark, tables_dir)
-    schema = p.select(F.schema_of_variant_agg(F.try_parse_json("body")).alias("s")).first()["s"]
+    body = F.try_parse_json("body")
+    # A list or a number among the bodies has no members to add.
+    objects = p.select(F.when(F.schema_of_variant(body).startswith("OBJECT<"), body).alias("body"))
+    schema = objects.where(F.col("body").isNotNull()).select(F.schema_of_variant_agg("body").alias("s")).first()["s"]
     if not schema or not schema.startswith("OBJECT<"):
         return p.select("id_payload")
     ddl = _variant_schema_to_ddl(schema)

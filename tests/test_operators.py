@@ -147,3 +147,24 @@ def test_pivot_first_non_null_lists_every_cell(spark):
     wide = R.pivot_first_non_null(df, ["k"], ["m", "w"], ["v"], [["m1", "w1"], ["m2", "w1"]])
     assert wide.columns == ["k", "m1_w1_v", "m2_w1_v"]
     assert tuple(wide.first()) == ("e", 5, None)
+
+
+def test_a_settled_transfer_survives_other_rows_of_its_id(spark):
+    # Transfers made up for the test.
+    from ledgerlens.plans import transfers as TR
+
+    def row(situation, amount="10.00"):
+        return ("E1", "52998224725", "11444777000161", "C1", situation, amount, "20240101", "2024-01-01T10:00:00-03:00")
+
+    names = [TR.ID, TR.PAYER_TEXT, TR.PAYEE_TEXT, TR.CHANNEL, TR.SITUATION, TR.AMOUNT_TEXT, TR.DAY_TEXT, TR.TIME_TEXT]
+    for order in ([row("PDNG"), row("ACSC"), row("ACSC")], [row("ACSC"), row("PDNG"), row("ACSC", "n/d")]):
+        kept = TR.clean_transfers(spark.createDataFrame(order, names).coalesce(1)).collect()
+        assert [(r["id_fim_a_fim"], str(r["valor"])) for r in kept] == [("E1", "10.00")]
+
+
+def test_only_one_whole_json_object_is_read(spark):
+    from ledgerlens.plans.payloads import one_object
+
+    texts = ['{"a": "x"}', '{"a": "x"} tail', '{"a": "x"}, {"a": "y"}', '["a"]', "", None]
+    table = spark.createDataFrame([(t,) for t in texts], "body string")
+    assert [r[0] for r in table.select(one_object("body", "a: string")["a"]).collect()] == ["x", *[None] * 5]

@@ -22,7 +22,7 @@ def test_merge_cell_frames_adds_columns_and_cells(spark):
 
 def test_snapshot_contract_from_json(spark, sf001, tmp_path):
     contract = {
-        "feature_store": "cards",
+        "source": "cards",
         "sanitization": {"remove_nulls": ["client_id"], "include_only": {"status_transacao": C.ACCEPTED_STATUSES}},
         "transformations": {"rename": {"destino": "estabelecimento"},
                             "case_when": {"faixa": {"alta": "valor > 1000", "else": "baixa"}}},
