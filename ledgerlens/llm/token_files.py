@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,29 +26,40 @@ STRIPE_BYTES = 32 << 20
 class WordEncoder:
     """Encode texts word by word and remember the ids of words seen before.
 
-    Exact for tokenizers that drop white space: no token then reaches across it.
+    Exact for tokenizers that drop white space and split letters from punctuation:
+    no token then reaches across either.
     """
 
-    KEPT_WORDS, LONGEST_KEPT = 400_000, 64
+    KEPT_WORDS, LONGEST_KEPT = 1_000_000, 64
 
     def __init__(self, definition: bytes):
         self._encoder = Tokenizer.from_str(definition.decode())
         self._known: dict[str, bytes] = {"": b""}
 
+    def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words; one that ends in a mark is put together from both parts."""
+        known = self._known
+        marked = [w for w in words if w[-1] in ".,!|" and w[:-1].isalpha()]
+        plain = list({*(words.difference(marked)), *(w[:-1] for w in marked), *(w[-1] for w in marked)}.difference(known))
+        for word, found in zip(plain, self._encoder.encode_batch_fast(plain, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1]]
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
         known = self._known
-        fresh = [w for w in set(words) if w not in known]
-        if not fresh:
-            return b"".join([known[w] for w in words])
-        encoded = self._encoder.encode_batch(fresh, add_special_tokens=False)
-        new = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(fresh, encoded)}
-        out = b"".join([known[w] if w in known else new[w] for w in words])
-        if len(known) + len(new) > self.KEPT_WORDS:
+        fresh = set(words).difference(known)
+        if fresh:
+            self._learn(fresh)
+        out = b"".join([known[w] for w in words])
+        if len(known) > self.KEPT_WORDS:
             known.clear()
             known[""] = b""
-        known.update((w, ids) for w, ids in new.items() if len(w) <= self.LONGEST_KEPT)
+        for word in fresh:
+            if len(word) > self.LONGEST_KEPT:
+                known.pop(word, None)
         return out
 
 
