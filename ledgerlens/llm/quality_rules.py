@@ -82,7 +82,8 @@ def fit_rules(labelled: DataFrame, label: str, names: Sequence[str], trees: int
     Without both labels the ensemble is the constant share of label 1, or 0.5
     without any row.
     """
-    rows = labelled.select(F.col(label).cast("double").alias("label"), *names).cache()
+    # Few rows, read many times over: a handful of partitions serves that best.
+    rows = labelled.select(F.col(label).cast("double").alias("label"), *names).repartition(6).cache()
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     ones, n = counts.get(1.0, 0), sum(counts.values())
     if not 0 < ones < n:
