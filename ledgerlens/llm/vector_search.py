@@ -178,7 +178,7 @@ def _walk(queries: DataFrame, coded: DataFrame, graph: DataFrame, width: int, st
 
 def nearest_vectors(
     vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
-    width: int = 64, steps: int = 6,
+    width: int = 96, steps: int = 6,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest found for every query row, itself left out.
 
