@@ -29,7 +29,14 @@ from pyspark.sql import types as T
 # Word characters: letters, digits and underscore (Unicode-aware).
 _WORD = r"[\p{L}\p{N}_]"
 
-REPAIR_RULES: list[tuple[str, str]] = [
+# Python literals in value position
+LITERAL_RULES: list[tuple[str, str]] = [
+    (r"(?<=[:\[,])(\s*)None(?=\s*[,}\]])", "$1null"),
+    (r"(?<=[:\[,])(\s*)True(?=\s*[,}\]])", "$1true"),
+    (r"(?<=[:\[,])(\s*)False(?=\s*[,}\]])", "$1false"),
+]
+
+QUOTE_RULES: list[tuple[str, str]] = [
     # escape existing backslashes and double quotes so they survive as text
     (r"\\", r"\\\\"),
     (r"\"", "\\\\\""),
@@ -37,10 +44,6 @@ REPAIR_RULES: list[tuple[str, str]] = [
     (r"(?<=[{\[,:])(\s*)'", "$1\""),
     # quotes that close a key or value
     (r"'(?=\s*[:,}\]])", "\""),
-    # Python literals in value position
-    (r"(?<=[:\[,])(\s*)None(?=\s*[,}\]])", "$1null"),
-    (r"(?<=[:\[,])(\s*)True(?=\s*[,}\]])", "$1true"),
-    (r"(?<=[:\[,])(\s*)False(?=\s*[,}\]])", "$1false"),
 ]
 
 # Whole-word literal cleanup followed by collapsing runs of single quotes.
@@ -64,10 +67,19 @@ def replace_chain(text: str | Column, rules: list[tuple[str, str]]) -> Column:
     return c
 
 
-def repair_quasi_json(text: str | Column) -> Column:
-    """Python-style record text -> JSON array text (a lone object is wrapped in ``[]``)."""
-    fixed = F.trim(replace_chain(text, REPAIR_RULES))
-    return F.when(fixed.startswith("["), fixed).otherwise(F.concat(F.lit("["), fixed, F.lit("]")))
+def repaired_records(text: str | Column, element: str) -> Column:
+    """Python-style record text as an array of ``element``; null if it can't be repaired.
+
+    Text whose quotes already pair up is read as it is; only other text has its
+    quotes rewritten.
+    """
+    literals = F.trim(replace_chain(text, LITERAL_RULES))
+
+    def parsed(fixed: Column) -> Column:
+        listed = F.when(fixed.startswith("["), fixed).otherwise(F.concat(F.lit("["), fixed, F.lit("]")))
+        return F.from_json(listed, f"array<{element}>")
+
+    return F.coalesce(parsed(literals), parsed(replace_chain(literals, QUOTE_RULES)))
 
 
 RECORD_FIELDS = ["nome", "cidade", "comentario"]
@@ -78,14 +90,14 @@ RECORDS_TYPE = T.StructType([
 ])
 
 
-def _as_text(v):
-    if v is None:
-        return None
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    return v if isinstance(v, str) else str(v)
+def _as_text(v: str | bool | None) -> str | None:
+    return str(v).lower() if isinstance(v, bool) else v
+
+
+def _is_record(item: object) -> bool:
+    """A dict of text keys whose values are text, None, True or False."""
+    return isinstance(item, dict) and all(
+        isinstance(k, str) and (v is None or isinstance(v, (str, bool))) for k, v in item.items())
 
 
 def parse_python_records(text: str | None, fields: list[str] = RECORD_FIELDS) -> dict:
@@ -100,13 +112,12 @@ def parse_python_records(text: str | None, fields: list[str] = RECORD_FIELDS) ->
         items = []
     elif isinstance(value, dict):
         items = [value]
-    elif isinstance(value, (list, tuple)) and all(isinstance(x, dict) for x in value):
+    elif isinstance(value, list) or (isinstance(value, tuple) and value):
         items = list(value)
     else:
         return {"valid": False, "records": None}
-    for item in items:
-        if not all(isinstance(k, str) for k in item):
-            return {"valid": False, "records": None}
+    if not all(map(_is_record, items)):
+        return {"valid": False, "records": None}
     return {"valid": True, "records": [{f: _as_text(item.get(f)) for f in fields} for item in items]}
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.jsontext import (
-    CLEANUP_RULES, RECORD_FIELDS, python_records, repair_quasi_json, replace_chain,
+    CLEANUP_RULES, RECORD_FIELDS, python_records, repaired_records, replace_chain,
 )
 from ledgerlens.sources.tables import read_table
 
 BODY_SCHEMA = "field1 string, field2 int, field3 array<string>"
 RECORD_SPLIT = "}, {"
+RECORD = f"struct<{', '.join(f'{f}: string' for f in RECORD_FIELDS)}>"
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
@@ -35,42 +36,31 @@ def regex_cleanup_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select("id_payload", replace_chain("data", CLEANUP_RULES).alias("cleaned"))
 
 
+def _record_rows(parsed: DataFrame) -> DataFrame:
+    """One row for each of ``records``; one row of nulls with ``valid`` false where they are null."""
+    unread = F.array(F.lit(None).cast(RECORD))
+    valid = F.col("records").isNotNull()
+    rows = parsed.select("id_payload", valid.alias("valid"), F.posexplode(F.coalesce("records", unread)).alias("pos", "r"))
+    return rows.select("id_payload", F.when(F.col("valid"), F.col("pos")).alias("pos"),
+                       *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS], "valid")
+
+
 def quasi_json_repair_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repair ``data`` into JSON and emit one row per record; flag rows that still fail.
 
     A null, ``None`` or ``[]`` text has no records; text that does not parse
     after repair gives one row with null fields and ``valid`` false.
     """
-    p = read_payloads(spark, tables_dir)
-    record = ", ".join(f"{f} string" for f in RECORD_FIELDS)
     data = F.col("data")
-    bare_none = F.trim(data) == F.lit("None")
-    parsed = F.from_json(repair_quasi_json(data), f"array<struct<{record}>>", {"mode": "PERMISSIVE"})
-    out = p.select(
-        "id_payload",
-        F.when(data.isNull() | bare_none, F.array()).otherwise(parsed).alias("records"),
-    )
-    valid = out.where(F.col("records").isNotNull()).select(
-        "id_payload", F.posexplode("records").alias("pos", "r"))
-    valid = valid.select("id_payload", F.col("pos").cast("int"), *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
-                         F.lit(True).alias("valid"))
-    bad = out.where(F.col("records").isNull()).select(
-        "id_payload", F.lit(None).cast("int").alias("pos"),
-        *[F.lit(None).cast("string").alias(f) for f in RECORD_FIELDS], F.lit(False).alias("valid"))
-    return valid.unionByName(bad)
+    nothing = data.isNull() | (F.trim(data) == F.lit("None"))
+    records = F.when(nothing, F.array().cast(f"array<{RECORD}>")).otherwise(repaired_records(data, RECORD))
+    return _record_rows(read_payloads(spark, tables_dir).select("id_payload", records.alias("records")))
 
 
 def quasi_json_strict_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse ``data`` strictly as a Python literal of records; flag rows that do not parse."""
-    p = read_payloads(spark, tables_dir)
-    parsed = p.select("id_payload", python_records(F.col("data")).alias("p"))
-    good = parsed.where(F.col("p.valid")).select("id_payload", F.posexplode("p.records").alias("pos", "r"))
-    good = good.select("id_payload", F.col("pos").cast("int"), *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS],
-                       F.lit(True).alias("valid"))
-    bad = parsed.where(~F.col("p.valid")).select(
-        "id_payload", F.lit(None).cast("int").alias("pos"),
-        *[F.lit(None).cast("string").alias(f) for f in RECORD_FIELDS], F.lit(False).alias("valid"))
-    return good.unionByName(bad)
+    parsed = read_payloads(spark, tables_dir).select("id_payload", python_records(F.col("data")).alias("p"))
+    return _record_rows(parsed.select("id_payload", F.when(F.col("p.valid"), F.col("p.records")).alias("records")))
 
 
 def one_object(text: str, members: str) -> Column:
@@ -92,9 +82,11 @@ def json_field_extract(spark: SparkSession, tables_dir: str, fields: tuple[str,
 def payload_body_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of ``body.field3`` with field1, field2 and the position."""
     p = read_payloads(spark, tables_dir)
-    parsed = p.select("id_payload", one_object("body", BODY_SCHEMA).alias("b"))
+    # from_json also reads an object, list or number as text, so text members are checked by their own type.
+    kinds = F.schema_of_variant(F.try_variant_get(F.try_parse_json("body"), "$.field1", "variant"))
+    parsed = p.select("id_payload", one_object("body", BODY_SCHEMA).alias("b"), kinds.alias("kind"))
     return parsed.select(
-        "id_payload", F.col("b.field1").alias("field1"), F.col("b.field2").alias("field2"),
+        "id_payload", F.when(F.col("kind") == "STRING", F.col("b.field1")).alias("field1"), F.col("b.field2").alias("field2"),
         F.posexplode("b.field3").alias("pos", "element"),
     ).select("id_payload", "field1", "field2", F.col("pos").cast("int"), "element")
 

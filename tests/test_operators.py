@@ -107,6 +107,8 @@ def test_python_records_parser():
     assert parse_python_records("[]") == {"valid": True, "records": []}
     assert parse_python_records("{'nome': 'd'agua'}")["valid"] is False
     assert parse_python_records(None)["valid"] is False
+    for text in ("()", "{'nome': 1}", "{'nome': ['a']}", "{'nome': b'a'}", "{1: 'a'}", "['a']"):
+        assert parse_python_records(text)["valid"] is False, text
 
 
 def test_cleanup_rules(spark):
