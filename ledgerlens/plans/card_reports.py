@@ -77,11 +77,11 @@ def merchant_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant and transaction day: amount count, sum and distinct clients."""
     raw, segments = cards.read_card_tables(spark, tables_dir)
     rows = cards.with_time(cards.eligible_rows(raw, segments)).where(F.col("estabelecimento").isNotNull())
-    return rows.groupBy("estabelecimento", F.to_date("t").alias("dia")).agg(
-        F.count("valor").alias("countValor"),
-        F.sum("valor").alias("somaValor"),
-        F.size(F.collect_set("client_id")).cast("bigint").alias("clientes"),
-    )
+    # One row per client first, so a busy merchant's clients are never held in one set.
+    per_client = rows.groupBy("estabelecimento", F.to_date("t").alias("dia"), "client_id").agg(
+        F.count("valor").alias("n"), F.sum("valor").alias("soma"))
+    return per_client.groupBy("estabelecimento", "dia").agg(
+        F.sum("n").alias("countValor"), F.sum("soma").alias("somaValor"), F.count("client_id").alias("clientes"))
 
 
 def client_weekday_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

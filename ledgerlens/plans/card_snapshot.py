@@ -29,7 +29,7 @@ SNAPSHOT_SCHEMA = (
 def write_snapshot(raw: DataFrame, segments: DataFrame, path: str, *, contract: dict | None = None,
                    rows_per_file: int | None = None) -> None:
     """Clean ``raw`` by the snapshot contract and write it under ``path``."""
-    contract = contract or C.snapshot_contract(cards.segment_case_rule(segments))
+    contract = contract or C.snapshot_contract()
     snap = cards.snapshot_rows(raw, segments, contract)
     writing = dict(contract["writing"])
     if rows_per_file:
@@ -96,15 +96,14 @@ def snapshot_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules at once instead of one job per rule.
     """
     raw, segments = cards.read_card_tables(spark, tables_dir)
-    case = rules.case_when_column(cards.segment_case_rule(segments))
     has_client = F.col("client_id").isNotNull()
     accepted = F.coalesce(F.col("status_transacao").isin(C.ACCEPTED_STATUSES), F.lit(False))
     passed = has_client & accepted
-    counts = raw.agg(
+    counts = cards.label_segments(raw, segments).agg(
         F.count(F.lit(1)).alias("n0"),
         F.count_if(has_client).alias("n1"),
         F.count_if(passed).alias("n2"),
-        F.count_if(passed & (case == F.lit(C.UNMAPPED_SEGMENT))).alias("erro"),
+        F.count_if(passed & (F.col("subproduto") == F.lit(C.UNMAPPED_SEGMENT))).alias("erro"),
     )
     null_long = F.lit(None).cast("bigint")
     return counts.select(F.inline(F.array(

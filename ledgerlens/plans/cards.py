@@ -30,39 +30,16 @@ from ledgerlens.sources.tables import read_table
 
 AS_OF = "2024-07-01"
 
-# Largest lookup table inlined into the plan as literal value lists.
-MAX_INLINE_LOOKUP_ROWS = 10_000
 
+def label_segments(df: DataFrame, segments: DataFrame, *, key: str = "produto_origem",
+                   value: str = "subproduto", otherwise: str = C.UNMAPPED_SEGMENT) -> DataFrame:
+    """Add the segment of each row's product, matched exactly, or ``otherwise``.
 
-def segment_case_rule(segments: DataFrame, *, key: str = "produto_origem", value: str = "subproduto",
-                      otherwise: str = C.UNMAPPED_SEGMENT,
-                      max_rows: int = MAX_INLINE_LOOKUP_ROWS) -> dict[str, Column]:
-    """``case_when`` rule mapping product descriptions to segments.
-
-    The lookup table is read once (after checking it holds at most
-    ``max_rows`` rows) and becomes one ``isin`` list per segment, evaluated
-    inside the scan stage with no join. Matching is exact.
+    The lookup may have any size; Spark broadcasts it while it is small. Of
+    several segments of one product the first in order is taken.
     """
-    rows = segments.select(key, value).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(
-            f"lookup table has more than {max_rows} rows; use label_segments_by_join"
-        )
-    by_segment: dict[str, list[str]] = {}
-    for r in rows:
-        by_segment.setdefault(r[value], []).append(r[key])
-    rule: dict[str, Column | str] = {
-        seg: F.col(key).isin(sorted(products)) for seg, products in sorted(by_segment.items())
-    }
-    rule["else"] = otherwise
-    return rule
-
-
-def label_segments_by_join(df: DataFrame, segments: DataFrame, *, key: str = "produto_origem",
-                           value: str = "subproduto", otherwise: str = C.UNMAPPED_SEGMENT) -> DataFrame:
-    """Segment labels through a left join, for lookup tables too large to inline."""
-    lookup = segments.select(F.col(key).alias("__k"), F.col(value).alias("__v"))
-    out = df.join(lookup, df[key] == lookup["__k"], "left")
+    lookup = segments.groupBy(F.col(key).alias("__k")).agg(F.min(value).alias("__v"))
+    out = df.join(lookup, F.col(key) == F.col("__k"), "left")
     return out.withColumn(value, F.coalesce(F.col("__v"), F.lit(otherwise))).drop("__k", "__v")
 
 
@@ -83,15 +60,15 @@ def clean_rows(raw: DataFrame, contract: dict, extra: Callable[[DataFrame], Data
 def snapshot_rows(raw: DataFrame, segments: DataFrame, contract: dict | None = None,
                   extra: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The card snapshot as a DataFrame: cleaned rows, date key, kept columns."""
-    contract = contract or C.snapshot_contract(segment_case_rule(segments))
-    df = rules.date_partition_key(clean_rows(raw, contract, extra))
+    contract = contract or C.snapshot_contract()
+    df = rules.date_partition_key(label_segments(clean_rows(raw, contract, extra), segments))
     keep = (contract.get("writing") or {}).get("columns_to_keep")
     return df.select(*keep) if keep else df
 
 
 def eligible_rows(raw: DataFrame, segments: DataFrame) -> DataFrame:
     """Eligible card rows with every raw column, ``estabelecimento`` for ``destino``."""
-    return clean_rows(raw, C.snapshot_contract(segment_case_rule(segments)))
+    return label_segments(clean_rows(raw, C.snapshot_contract()), segments)
 
 
 def with_time(df: DataFrame, column: str = "data_transacao", out: str = "t") -> DataFrame:

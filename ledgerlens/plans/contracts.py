@@ -90,12 +90,8 @@ def aggregation_contract() -> dict:
     }
 
 
-def snapshot_contract(segment_case: dict) -> dict:
-    """Snapshot contract for raw card transactions.
-
-    ``segment_case`` is the ``case_when`` rule that labels ``subproduto``
-    from ``produto_origem`` (see ``cards.segment_case_rule``).
-    """
+def snapshot_contract() -> dict:
+    """Snapshot contract for raw card transactions; ``cards.label_segments`` adds ``subproduto``."""
     return {
         "source": "card",
         "sanitization": {
@@ -104,7 +100,6 @@ def snapshot_contract(segment_case: dict) -> dict:
         },
         "transformations": {
             "rename": {"destino": "estabelecimento"},
-            "case_when": {"subproduto": dict(segment_case)},
         },
         "extra_transformations": False,
         "writing": {

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import read_table
@@ -19,18 +19,14 @@ CARD_STATUSES = ["00", "10", "11", "85"]
 TRANSFER_CHANNELS = ["C1", "71", "7E", "96", "06", "40"]
 TRANSFER_SITUATIONS = ["ACSC", "RJCT"]
 
-MAX_VOCABULARY = 1_000
-
 
 def _h(seed: int, salt: str) -> Column:
     """Non-negative 63-bit hash of the row id for one column."""
     return F.abs(F.xxhash64(F.lit(seed), F.lit(salt), F.col("id")) % F.lit(2**62))
 
 
-def _pick(values: list[str] | Column, seed: int, salt: str, size: int | None = None) -> Column:
-    arr = F.array(*[F.lit(v) for v in values]) if isinstance(values, list) else values
-    n = F.lit(len(values)) if isinstance(values, list) else F.lit(size)
-    return F.element_at(arr, (_h(seed, salt) % n + 1).cast("int"))
+def _pick(values: list[str], seed: int, salt: str) -> Column:
+    return F.element_at(F.array(*map(F.lit, values)), (_h(seed, salt) % F.lit(len(values)) + 1).cast("int"))
 
 
 def _uuid(seed: int, kind: str, index: Column) -> Column:
@@ -39,26 +35,23 @@ def _uuid(seed: int, kind: str, index: Column) -> Column:
                        hexed.substr(17, 4), hexed.substr(21, 12))
 
 
-def _vocabulary(df: DataFrame, column: str) -> list[str]:
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-              .orderBy(column).limit(MAX_VOCABULARY + 1).collect()]
-    if len(values) > MAX_VOCABULARY:
-        raise ValueError(f"{column} has more than {MAX_VOCABULARY} distinct values")
-    return values
-
-
-def card_transactions(spark: SparkSession, segments: list[str], n: int, customers: int, merchants: int,
+def card_transactions(spark: SparkSession, segments: DataFrame, n: int, customers: int, merchants: int,
                       seed: int, end: date = date(2024, 7, 1), days: int = 365) -> DataFrame:
-    """``n`` card transactions dated in the ``days`` days before ``end``."""
+    """``n`` card transactions dated in the ``days`` days before ``end``.
+
+    ``segments`` holds the names to choose from in its one column.
+    """
+    names = segments.toDF("subproduto").where("subproduto is not null").distinct()
+    numbered = names.withColumn("__s", F.row_number().over(Window.orderBy("subproduto")) - 1)
     start = end - timedelta(days=days)
     seconds = _h(seed, "t") % F.lit(days * 86400)
     ts = F.timestamp_add("SECOND", seconds, F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz"))
-    base = spark.range(n).select("id", ts.alias("__t"))
-    return base.select(
+    base = spark.range(n).select("id", ts.alias("__t"), (_h(seed, "s") % F.lit(max(names.count(), 1))).alias("__s"))
+    return base.join(numbered, "__s", "left").select(
         "id",
         _uuid(seed, "client", _h(seed, "c") % F.lit(customers)).alias("client_id"),
         F.date_format("__t", "yyyy-MM-dd'T'HH:mm:ss").alias("data_transacao"),
-        _pick(segments, seed, "s").alias("subproduto"),
+        "subproduto",
         _uuid(seed, "merchant", _h(seed, "m") % F.lit(merchants)).alias("estabelecimento"),
         (_h(seed, "v") % F.lit(10_000)).cast("bigint").alias("valor"),
         _pick(CARD_STATUSES, seed, "st").alias("status_transacao"),
@@ -95,7 +88,7 @@ def transfers(spark: SparkSession, n: int, seed: int, first_day: date, last_day:
 def synth_card_transactions(spark: SparkSession, tables_dir: str, n: int = 1_000_000, customers: int = 1_000,
                             merchants: int = 1_000, seed: int = 42) -> DataFrame:
     """Synthetic card transactions whose segments are those of ``product_segments``."""
-    segments = _vocabulary(read_table(spark, tables_dir, "product_segments"), "subproduto")
+    segments = read_table(spark, tables_dir, "product_segments").select("subproduto")
     return card_transactions(spark, segments, n, customers, merchants, seed)
 
 
