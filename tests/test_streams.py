@@ -55,6 +55,8 @@ def test_ticker_ingest_keeps_every_row(spark, few_days):
     source = spark.read.parquet(f"{few_days}/ticker_updates.parquet")
     assert ingested.count() == source.count()
     assert ingested.where(F.col("source") != "system").count() == 0
+    files = source.select("_metadata.file_path").distinct()
+    assert _multiset(ingested.select("location").distinct()) == _multiset(files)
     kv = S.ticker_key_value_state(spark, few_days)
     keys = source.where(F.col("last_updated").isNotNull()).select("ticker_symbol", "last_updated").distinct()
     assert kv.count() == keys.count()
