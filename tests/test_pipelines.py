@@ -55,3 +55,17 @@ def test_feature_contract_with_specific_recency(spark, sf001):
     assert with_rec.where("subproduto != 'geral' or janela != 'ultimos365Dias' or periodo != 'geral'").count() == 0
     assert with_rec.count() == out.select("client_id").distinct().count()
     assert out.where(F.col("maximoDataTransacao") > F.lit(datetime(2024, 7, 2))).count() == 0
+
+
+def test_features_run_from_their_contract_alone(spark, sf001, tmp_path):
+    raw, segments = cards.read_card_tables(spark, sf001)
+    rows = cards.feature_rows(raw, segments)
+    rows.write.parquet(str(tmp_path / "rows"))
+    contract = C.aggregation_contract()
+    contract["aggregations"] = {"cliente": contract["aggregations"]["cliente"]}
+    contract["reading"] = {"path": str(tmp_path / "rows"), "format": "parquet"}
+    contract["writing"]["saving_path"] = str(tmp_path / "features")
+    (tmp_path / "contract.json").write_text(json.dumps(contract))
+    pipelines.run_features(spark, str(tmp_path / "contract.json"), "2024-07-01")
+    written = spark.read.parquet(str(tmp_path / "features"))
+    assert written.count() == cards.view_cube(rows, contract, "cliente", "2024-07-01").count() > 0
