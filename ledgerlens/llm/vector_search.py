@@ -2,9 +2,10 @@
 
 The graph starts from groups of vectors on the same sides of random planes and
 improves by NN-descent: neighbours of neighbours meet in joins, and each vector
-keeps the best it has met. A query walks the graph greedily, always on to the
-neighbours of the best vectors seen so far. Both use vectors in one byte a
-component; the results are ranked by the original vectors.
+keeps the best it has met, until few lists change. A query starts at its own
+vector and goes on to the neighbours of the best vectors seen so far. For a
+sample of the queries the true nearest are known from one scan; the walk widens
+until it has found nearly all of them. All scores come from the vectors as given.
 """
 
 from __future__ import annotations
@@ -19,18 +20,23 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import stored
 
 DEGREE = 24
+BACKWARD = 8
 MEETINGS = 6
 ENTRY_POINTS = 512
-_FOUND = "array<struct<score:int,node:long>>"
+SAMPLE = 256
+TOGETHER = 4096
+_FOUND = "array<struct<score:double,node:long,done:boolean>>"
 
 
-def _matrix(codes: pa.Array, kind: type = np.int8) -> np.ndarray:
-    return np.frombuffer(b"".join(codes.to_pylist()), dtype=kind).reshape(len(codes), -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
-def _lists(ends: np.ndarray, scores: np.ndarray, nodes: np.ndarray) -> pa.Array:
-    pairs = pa.StructArray.from_arrays([pa.array(scores, pa.int32()), pa.array(nodes, pa.int64())], names=["score", "node"])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+def _lists(counts: np.ndarray, scores: np.ndarray, nodes: np.ndarray, done: np.ndarray | None = None) -> pa.Array:
+    done = np.zeros(len(nodes), bool) if done is None else done
+    entries = pa.StructArray.from_arrays(
+        [pa.array(scores, pa.float64()), pa.array(nodes, pa.int64()), pa.array(done)], names=["score", "node", "done"])
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), entries)
 
 
 def _usable(vector: Column) -> Column:
@@ -40,44 +46,33 @@ def _usable(vector: Column) -> Column:
         F.lit(False))
 
 
-def _coded(vectors: DataFrame) -> DataFrame:
-    """``node, code, query``: two codes of a vector in one byte a component.
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
-    A last component fills every vector up to the longest length. Nearness of
-    filled codes then orders vectors as their inner products with a query do.
-    """
-    longest = vectors.select(F.max(F.sqrt(F.aggregate(
-        "vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)))).first()[0] or 1.0
-
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array(batch.column(1).to_pylist(), dtype=np.float64).reshape(batch.num_rows, -1)
-            lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-            fill = np.sqrt(np.maximum(0, 1 - (lengths / longest) ** 2))
-            scale = 127 / np.sqrt(min(8, rows.shape[1])) * 4
-            data, query = np.hstack([rows / longest, fill]), np.hstack([rows / lengths, 0 * fill])
-            both = [np.clip(np.rint(x * scale), -127, 127).astype(np.int8) for x in (data, query)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([r.tobytes() for r in x], pa.binary()) for x in both)],
-                names=["node", "code", "query"])
-
-    return vectors.select("node", "vector").mapInArrow(code, "node long, code binary, query binary")
 
+def _meet(groups: DataFrame, longest: float) -> DataFrame:
+    """``node, found``: for each member of ``groups(members array<struct<node, vector>>)`` the nearest others.
 
-def _meet(groups: DataFrame) -> DataFrame:
-    """``node, found``: for each member of ``groups(members array<struct<node, code>>)`` the nearest others."""
+    A further component would fill every vector up to the ``longest`` length, so
+    that nearness orders vectors as their inner products with a query do. Its
+    products are taken less ``longest`` times the member's own, which keeps the
+    order and loses no digits when one vector is far longer than the others.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch.column(0)
             ends, flat = members.offsets.to_numpy(), members.values
             if not len(flat):
                 continue
-            nodes, codes = flat.field("node").to_numpy(), _matrix(flat.field("code")).astype(np.float32)
+            nodes, vectors = flat.field("node").to_numpy(), _matrix(flat.field("vector"))
+            squares = (vectors ** 2).sum(axis=1)
+            fill = np.sqrt(np.maximum(0, longest ** 2 - squares))
+            short = squares / (longest + fill)
             owners, counts, scores, others = [], [], [], []
             for a, b in zip(ends[:-1], ends[1:]):
                 if b - a < 2:
                     continue
-                near = codes[a:b] @ codes[a:b].T
+                near = vectors[a:b] @ vectors[a:b].T - np.outer(fill[a:b], short[a:b])
                 np.fill_diagonal(near, -np.inf)
                 most = min(MEETINGS, b - a - 1)
                 best = np.argpartition(-near, most - 1, axis=1)[:, :most]
@@ -86,106 +81,188 @@ def _meet(groups: DataFrame) -> DataFrame:
                 scores.append(np.take_along_axis(near, best, axis=1).ravel())
                 others.append(nodes[a:b][best].ravel())
             if owners:
-                ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(owners)), _lists(ends, np.concatenate(scores).astype(np.int32), np.concatenate(others))],
+                    [pa.array(np.concatenate(owners)), _lists(np.concatenate(counts), np.concatenate(scores), np.concatenate(others))],
                     names=["node", "found"])
 
     return groups.select("members").mapInArrow(compare, f"node long, found {_FOUND}")
 
 
-def _best(found: DataFrame, key: str, most: int, *more: Column) -> DataFrame:
-    """The ``most`` best different entries of all ``found`` lists of a key; ``more`` are further aggregates."""
-    ranked = F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("ranked")
-    # Repeated entries stand side by side.
-    different = F.filter("ranked", lambda f, i: (i == 0) | (f != F.get("ranked", i - 1)))
-    return found.groupBy(key).agg(ranked, *more).withColumn("found", F.slice(different, 1, most)).drop("ranked")
+def _best(found: DataFrame, most: int) -> DataFrame:
+    """``node, found``: the ``most`` best different entries of all ``found`` lists of a node, best first."""
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            flat = lists.flatten()
+            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            score, node, done = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("score", "node", "done"))
+            # Of repeated entries the one that is done stays.
+            order = np.lexsort((~done, node, owner))
+            again = (np.diff(owner[order], prepend=-1) == 0) & (np.diff(node[order], prepend=node[order][:1]) == 0)
+            order = order[~again]
+            order = order[np.lexsort((node[order], -score[order], owner[order]))]
+            counts = np.bincount(owner[order], minlength=len(lists))
+            place = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+            order = order[place < most]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), _lists(np.minimum(counts, most), score[order], node[order], done[order])], names=["node", "found"])
+
+    return found.groupBy("node").agg(F.flatten(F.collect_list("found")).alias("found")).mapInArrow(trim, f"node long, found {_FOUND}")
 
 
-def _first_groups(coded: DataFrame, rows: int, size: int, tables: int, seed: int) -> DataFrame:
+def _first_groups(vectors: DataFrame, rows: int, size: int, tables: int, seed: int) -> DataFrame:
     """Members on the same sides of random planes, in groups of about ``size`` however many lie together."""
     planes = max(0, (rows // size).bit_length() - 1)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = _matrix(batch.column(1)).astype(np.float32)
-            across = np.random.default_rng(seed).standard_normal((codes.shape[1], tables * planes))
-            bits = (codes @ across > 0).reshape(len(codes), tables, planes)
+            own = _matrix(batch.column(1))
+            across = np.random.default_rng(seed).standard_normal((own.shape[1], tables * planes))
+            bits = (own @ across > 0).reshape(len(own), tables, planes)
             leaves = (bits * (1 << np.arange(planes))).sum(axis=2) * tables + np.arange(tables)
-            ends = np.arange(len(codes) + 1, dtype=np.int32) * tables
+            ends = np.arange(len(own) + 1, dtype=np.int32) * tables
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(leaves.ravel().astype(np.int64)))],
-                names=["node", "code", "leaves"])
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(leaves.ravel().astype(np.int64)))],
+                names=["node", "leaves"])
 
-    each = coded.select("node", "code").mapInArrow(sides, "node long, code binary, leaves array<long>").select(
-        "node", "code", F.explode("leaves").alias("leaf"))
+    each = vectors.select("node", "vector").mapInArrow(sides, "node long, leaves array<long>").select(
+        "node", F.explode("leaves").alias("leaf"))
     parts = each.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * size)).alias("parts"))
-    return each.join(parts, "leaf").groupBy("leaf", F.pmod(F.xxhash64("node", "leaf"), "parts").alias("part")).agg(
-        F.collect_list(F.struct("node", "code")).alias("members"))
+    return each.join(parts, "leaf").join(vectors.select("node", "vector"), "node").groupBy(
+        "leaf", F.pmod(F.xxhash64("node", "leaf"), "parts").alias("part")).agg(
+        F.collect_list(F.struct("node", "vector")).alias("members"))
 
 
-def neighbour_graph(coded: DataFrame, degree: int = DEGREE, rounds: int = 3, seed: int = 11) -> DataFrame:
-    """``node, found``: the nearest nodes met, best first. A node is in at most ``2 * degree`` groups a round."""
-    graph = stored(_best(_meet(_first_groups(coded, coded.count(), 128, 4, seed)), "node", degree), "graph")
-    codes = coded.select(F.col("node").alias("member"), "code")
-    for turn in range(rounds):
+def neighbour_graph(vectors: DataFrame, longest: float, degree: int = DEGREE, settled: float = 0.05, seed: int = 11) -> DataFrame:
+    """``node, found``: the nearest nodes met, best first, once a round changes less than ``settled`` of all entries.
+
+    A node is in at most ``2 * degree`` groups a round.
+    """
+    rows = vectors.count()
+    graph = stored(_best(_meet(_first_groups(vectors, rows, 128, 4, seed), longest), degree), "graph")
+    own = vectors.select(F.col("node").alias("member"), "vector")
+    turn, changed = 0, 1.0
+    while changed > settled:
         edges = graph.select(F.col("node").alias("a"), F.explode("found.node").alias("b"))
         place = F.row_number().over(Window.partitionBy("b").orderBy(F.xxhash64("a", F.lit(turn)), "a"))
         kept = stored(edges.withColumn("place", place).where(F.col("place") <= degree).select("a", "b"), "edges")
         pairs = kept.select(F.col("a").alias("centre"), F.col("b").alias("member")).unionAll(kept.select("b", "a")).distinct()
-        groups = pairs.join(codes, "member").groupBy("centre").agg(
-            F.collect_list(F.struct(F.col("member").alias("node"), "code")).alias("members"))
-        graph = stored(_best(_meet(groups).unionByName(graph), "node", degree), "graph")
+        groups = pairs.join(own, "member").groupBy("centre").agg(
+            F.collect_list(F.struct(F.col("member").alias("node"), "vector")).alias("members"))
+        # Entries of earlier rounds are marked as done.
+        before = graph.withColumn("found", F.transform("found", lambda f: f.withField("done", F.lit(True))))
+        graph = stored(_best(_meet(groups, longest).unionByName(before), degree), "graph")
+        new = F.size(F.filter("found", lambda f: ~f["done"]))
+        changed = graph.agg(F.sum(new) / F.sum(F.size("found"))).first()[0] or 0.0
+        turn += 1
     return graph
 
 
-def _walk(queries: DataFrame, coded: DataFrame, graph: DataFrame, width: int, steps: int, pool: int) -> DataFrame:
-    """``query_id, found``: the best nodes that each of ``queries(query_id, query)`` has come past."""
-    codes = coded.select(F.col("node").alias("near"), "code")
-    around = stored(
-        graph.select("node", F.explode("found.node").alias("near")).join(codes, "near").groupBy("node").agg(
-            F.collect_list(F.struct(F.col("near").alias("node"), "code")).alias("members")), "surroundings")
-    start = coded.orderBy(F.xxhash64("node"), "node").limit(ENTRY_POINTS).agg(
-        F.collect_list(F.struct("node", "code")).alias("members"))
-
-    def look(seen: DataFrame) -> DataFrame:
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                members = batch.column(2)
-                ends, flat = members.offsets.to_numpy(), members.values
-                own = _matrix(batch.column(1)).astype(np.float32)
-                codes, nodes = _matrix(flat.field("code")), flat.field("node").to_numpy()
-                near = [codes[a:b].astype(np.float32) @ q for a, b, q in zip(ends[:-1], ends[1:], own)]
-                best = [np.argsort(-n, kind="stable")[:width] for n in near]
-                stops = np.cumsum([0, *map(len, best)])
-                scores = np.concatenate([np.empty(0), *(n[b] for n, b in zip(near, best))]).astype(np.int32)
-                found = np.concatenate([np.empty(0, np.int64), *(nodes[a:][b] for a, b in zip(ends, best))])
-                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(stops, scores, found)], names=["query_id", "found"])
-
-        return seen.select("query_id", "query", "members").mapInArrow(score, f"query_id long, found {_FOUND}")
-
-    state = stored(look(queries.crossJoin(F.broadcast(start))).withColumn("left", F.array().cast("array<long>")), "walk")
-    for _ in range(steps):
-        ahead = F.slice(F.filter("found", lambda f: ~F.array_contains("left", f["node"])), 1, width)
-        now = state.withColumn("ahead", F.transform(ahead, lambda f: f["node"]))
-        on = now.select("query_id", F.explode("ahead").alias("node")).join(around, "node").join(queries, "query_id")
-        met = look(on).withColumn("left", F.array().cast("array<long>"))
-        old = now.select("query_id", "found", F.concat("left", "ahead").alias("left"))
-        left = F.flatten(F.collect_list("left")).alias("left")
-        state = stored(_best(old.unionByName(met), "query_id", pool, left), "walk")
-    return state.select("query_id", "found")
+def _surroundings(vectors: DataFrame, graph: DataFrame) -> DataFrame:
+    """``node, members``: the neighbours of each node and some whose neighbour it is, those in the fewest lists first."""
+    edges = graph.select(F.col("node").alias("a"), F.explode("found.node").alias("b"))
+    lists = edges.groupBy(F.col("b").alias("a")).agg(F.count("*").alias("lists"))
+    place = F.row_number().over(Window.partitionBy("b").orderBy(F.col("lists").asc_nulls_first(), F.xxhash64("a"), "a"))
+    back = edges.join(lists, "a", "left").withColumn("place", place).where(F.col("place") <= BACKWARD)
+    both = edges.select(F.col("a").alias("centre"), F.col("b").alias("node")).unionAll(back.select("b", "a")).distinct()
+    return both.join(vectors.select("node", "vector"), "node").groupBy(F.col("centre").alias("node")).agg(
+        F.collect_list(F.struct("node", "vector")).alias("members"))
+
+
+def _products(table: DataFrame, few: DataFrame, most: int, of_few: bool) -> DataFrame:
+    """``node, found``: the ``most`` best of ``few`` vectors for each of ``table``, or ``of_few``, the best a batch for each of those."""
+    held = few.select("node", "vector").toArrow().combine_chunks()
+    held_nodes, held_vectors = held["node"].to_numpy(), np.array(held["vector"].to_pylist(), dtype=np.float64)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, others = batch.column(0).to_numpy(), held_nodes
+            if not len(owners) or not len(others):
+                continue
+            near = _matrix(batch.column(1)) @ held_vectors.T
+            if of_few:
+                owners, others, near = others, owners, near.T
+            size = min(most, len(others))
+            best = np.argpartition(-near, size - 1, axis=1)[:, :size]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(owners), _lists(np.full(len(owners), size), np.take_along_axis(near, best, axis=1).ravel(), others[best].ravel())],
+                names=["node", "found"])
+
+    return table.select("node", "vector").mapInArrow(score, f"node long, found {_FOUND}")
+
+
+def _look(asks: DataFrame, around: DataFrame, n_queries: int) -> DataFrame:
+    """``node, found``: the vectors around ``next``, scored for each of ``asks(node, vector, least, next)``, from ``least`` on."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asks, members = batch.column(0), batch.column(1)
+            stops, ends = asks.offsets.to_numpy(), members.offsets.to_numpy()
+            asked, near = asks.values, members.values
+            if not len(asked):
+                continue
+            own, vectors = _matrix(asked.field("vector")), _matrix(near.field("vector"))
+            least, nodes = asked.field("least").to_numpy(), near.field("node").to_numpy()
+            counts, scores, found = [], [], []
+            for a, b, c, d in zip(stops[:-1], stops[1:], ends[:-1], ends[1:]):
+                products = own[a:b] @ vectors[c:d].T
+                good = products >= least[a:b, None]
+                counts.append(good.sum(axis=1))
+                scores.append(products[good])
+                found.append(nodes[c:d][good.nonzero()[1]])
+            yield pa.RecordBatch.from_arrays(
+                [asked.field("node"), _lists(np.concatenate(counts), np.concatenate(scores), np.concatenate(found))],
+                names=["node", "found"])
+
+    part = F.pmod(F.xxhash64("node"), F.lit(1 + n_queries // TOGETHER)).alias("part")
+    together = asks.groupBy("next", part).agg(F.collect_list(F.struct("node", "vector", "least")).alias("asks"))
+    return together.join(around.withColumnRenamed("node", "next"), "next").select("asks", "members").mapInArrow(
+        score, f"node long, found {_FOUND}")
+
+
+def _walk(queries: DataFrame, vectors: DataFrame, graph: DataFrame, k: int, recall: float) -> DataFrame:
+    """``node, found``: the best nodes that each of ``queries(node, vector)`` has come past, itself among them."""
+    n_queries, rows = queries.count(), vectors.count()
+    around = stored(_surroundings(vectors, graph), "surroundings")
+    by_hash = [F.xxhash64("node"), F.col("node")]
+    # Long vectors are near to many queries, but few vectors are near to them.
+    entries = vectors.orderBy(*by_hash).limit(ENTRY_POINTS).unionAll(vectors.orderBy(F.desc(_length("vector")), "node").limit(ENTRY_POINTS))
+    sample = queries.orderBy(*by_hash).limit(SAMPLE)
+    nearest = stored(_best(_products(vectors, sample, k, True), k), "nearest").select(
+        "node", F.size("found").alias("size"), F.element_at("found", -1)["score"].alias("last"))
+
+    pool = 4 * k
+    itself = F.struct((_length("vector") ** 2).alias("score"), "node", F.lit(True).alias("done"))
+    first = _look(queries.select("node", "vector", F.lit(float("-inf")).alias("least"), F.col("node").alias("next")), around, n_queries)
+    state = stored(_best(first.unionByName(_products(queries, entries, pool, False)).unionByName(
+        queries.select("node", F.array(itself).cast(_FOUND).alias("found"))), 4 * pool), "walk")
+    while True:
+        good = F.filter(F.slice("found", 1, k), lambda f: f["score"] >= F.col("last") - F.abs("last") * 1e-9)
+        if (state.join(F.broadcast(nearest), "node").agg(F.sum(F.size(good)) / F.sum("size")).first()[0] or 1.0) >= recall:
+            break
+        ahead = F.filter(F.slice("found", 1, pool), lambda f: ~f["done"])
+        waiting = state.agg(F.sum(F.size(ahead))).first()[0]
+        if waiting < n_queries:
+            if pool >= rows and not waiting:
+                break
+            pool *= 2
+            continue
+        least = F.coalesce(F.get("found", F.lit(4 * pool - 1))["score"], F.lit(float("-inf")))
+        asks = state.select("node", least.alias("least"), F.explode(F.transform(ahead, lambda f: f["node"])).alias("next")).join(queries, "node")
+        seen = state.select("node", F.transform("found", lambda f, i: f.withField("done", f["done"] | (i < pool))).alias("found"))
+        state = stored(_best(_look(asks, around, n_queries).unionByName(seen), 4 * pool), "walk")
+    return state
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding",
-    width: int = 96, steps: int = 6,
+    vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", recall: float = 0.97,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest found for every query row, itself left out.
 
     Nearness is the inner product in double precision; ties go to the smaller id.
-    Vectors that are null, zero, or hold null or non-finite components take no
-    part, nor do rows without an id. Equal vectors are one node of the graph with
-    its smallest ids. Ids are taken as unique.
+    The search goes on until it has found the share ``recall`` of the true nearest
+    of a sample of the queries. Vectors that are null, zero, or hold null or
+    non-finite components take no part, nor do rows without an id. Equal vectors
+    are one node of the graph with its smallest ids. Ids are taken as unique.
     """
     rows = vectors.where(F.col(vec_id).isNotNull() & _usable(F.col(vector))).select(
         F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
@@ -194,18 +271,23 @@ def nearest_vectors(
     few = rows.withColumn("turn", F.row_number().over(alike)).where(F.col("turn") <= k + 1)
     nodes = stored(few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
         F.col("ids")[0].alias("node"), "ids", "vector"), "nodes")
-    coded = stored(_coded(nodes), "codes")
-    asked = rows.where("asks").select(F.col("id").alias("node"), "vector")
-    queries = stored(_coded(asked).select(F.col("node").alias("query_id"), "query"), "queries")
-    found = _walk(queries, coded, neighbour_graph(coded), width, steps, pool=8 * width)
-
-    close = found.select("query_id", F.explode(F.slice("found.node", 1, 4 * k)).alias("node"))
+    longest = nodes.select(F.max(_length("vector"))).first()[0] or 1.0
+    asked = stored(rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(
+        nodes.select("node", "vector"), "vector").select("query_id", "node"), "asked")
+    queries = stored(nodes.join(asked.select("node").distinct(), "node").select("node", "vector"), "queries")
+    found = _walk(queries, nodes.select("node", "vector"), neighbour_graph(nodes, longest), k + 1, recall)
+
+    # Scores of the walk may differ from those below in their last digits.
+    last = F.coalesce(F.get("found", F.lit(k))["score"], F.lit(float("-inf"))) - longest ** 2 * 1e-12
+    close = found.select(F.col("node").alias("own_node"), F.explode(F.filter("found", lambda f: f["score"] >= last)["node"]).alias("node"))
     product = F.aggregate(
         F.zip_with("vector", "own", lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda total, x: total + x)
-    scored = (
-        close.join(nodes, "node").join(asked.select(F.col("node").alias("query_id"), F.col("vector").alias("own")), "query_id")
-        .select("query_id", product.alias("score"), F.explode("ids").alias("vec_id")).where("vec_id != query_id")
-    )
+    scored = close.join(nodes, "node").join(
+        queries.select(F.col("node").alias("own_node"), F.col("vector").alias("own")), "own_node").select(
+        "own_node", product.alias("score"), F.explode("ids").alias("vec_id"))
+    # One more than k, as a query is not in its own result.
+    first = Window.partitionBy("own_node").orderBy(F.desc("score"), "vec_id")
+    best = scored.withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    return best.join(asked.withColumnRenamed("node", "own_node"), "own_node").where("vec_id != query_id").withColumn(
+        "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

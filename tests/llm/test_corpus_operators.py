@@ -9,12 +9,13 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import suffix_dedup
+from ledgerlens.llm import suffix_dedup, vector_search
 from ledgerlens.llm.decontamination import find_benchmark_words, remove_contaminated
 from ledgerlens.llm.jaccard_join import group_alike, keep_one_of_alike
 from ledgerlens.llm.mixing import mix_sources, take_mix
@@ -108,6 +109,25 @@ def test_vectors_near_each_other_are_found(spark):
     assert nearest_vectors(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def recall_of_nearest(spark, vectors: np.ndarray) -> float:
+    """The share of the true 20 nearest of every twentieth vector that the search finds."""
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>")
+    asked = np.arange(0, len(vectors), 20)
+    near = vectors[asked].astype(np.float64) @ vectors.T.astype(np.float64)
+    near[np.arange(len(asked)), asked] = -np.inf
+    true = {(int(q), int(i)) for q, best in zip(asked, np.argsort(-near, axis=1)[:, :20]) for i in best}
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()}
+    return len(true & got) / len(true)
+
+
+def test_vectors_in_separate_groups_are_found_from_few_entry_points(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "ENTRY_POINTS", 2)
+    rng = np.random.default_rng(1)
+    centres = np.repeat(rng.standard_normal((60, 16)), 50, axis=0)
+    vectors = centres / np.linalg.norm(centres, axis=1, keepdims=True) + 0.01 * rng.standard_normal(centres.shape)
+    assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
+
+
 def test_quality_rules_tell_held_out_junk(spark, docs):
     junk = [" ".join(f"{w}### $$%" for w in prose(i, 60).split()) for i in range(120)]
     rows = [(i, prose(i, 60) + ".") for i in range(120)] + [(200 + i, t) for i, t in enumerate(junk)]
