@@ -128,6 +128,12 @@ def test_vectors_in_separate_groups_are_found_from_few_entry_points(spark, monke
     assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
 
 
+def test_nearest_of_a_close_group_are_told_apart(spark):
+    rng = np.random.default_rng(2)
+    vectors = np.full((1000, 64), 0.125) + 0.01 * rng.standard_normal((1000, 64))
+    assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
+
+
 def test_quality_rules_tell_held_out_junk(spark, docs):
     junk = [" ".join(f"{w}### $$%" for w in prose(i, 60).split()) for i in range(120)]
     rows = [(i, prose(i, 60) + ".") for i in range(120)] + [(200 + i, t) for i, t in enumerate(junk)]
