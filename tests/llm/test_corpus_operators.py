@@ -134,6 +134,13 @@ def test_nearest_of_a_close_group_are_told_apart(spark):
     assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
 
 
+def test_one_long_vector_leaves_the_others_in_order(spark):
+    vectors = np.random.default_rng(3).standard_normal((1000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 1000
+    assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
+
+
 def test_quality_rules_tell_held_out_junk(spark, docs):
     junk = [" ".join(f"{w}### $$%" for w in prose(i, 60).split()) for i in range(120)]
     rows = [(i, prose(i, 60) + ".") for i in range(120)] + [(200 + i, t) for i, t in enumerate(junk)]
