@@ -13,9 +13,27 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\d.]*\d)"
-DATE = r"(?<!\d)(?:1[89]|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
+_DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:1[89]|20)\d\d"
+DATE = (
+    rf"(?<!\d)(?:{_YEAR}(?:-{_MONTH}-{_DAY}|/{_MONTH}/{_DAY}|\.{_MONTH}\.{_DAY})"
+    + "".join(rf"|{a}{sep}{b}{sep}{_YEAR}" for sep in ("-", "/", r"\.") for a, b in ((_DAY, _MONTH), (_MONTH, _DAY))) + r")(?!\d)")
+#: By country code, the number of digits after it and what they start with; the first that fits counts.
+NATIONAL = {
+    "1": {10: ""}, "7": {10: ""}, "33": {9: ""}, "34": {9: ""}, "44": {10: ""}, "52": {10: ""}, "54": {11: r"\D{0,2}9", 10: ""},
+    "55": {11: r"\D{0,2}\d\d\D{0,2}9", 10: ""}, "56": {9: ""}, "57": {10: ""}, "61": {9: ""}, "81": {10: r"\D{0,2}[789]0", 9: ""},
+    "86": {11: ""}, "91": {10: ""}, "351": {9: ""},
+}
+_ABROAD = "|".join(
+    rf"{code}(?:[ .-]?\(0\))?(?={start})(?:[ .()-]{{0,2}}\d){{{n}}}(?!\d)" for code, forms in NATIONAL.items() for n, start in forms.items())
+# Of other countries a further group of digits counts unless an address or a date starts there.
+_OTHER = rf"\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?(?!(?:{_OCTET}\.){{3}}|{_YEAR}-)\d{{2,4}}){{2,3}}(?!\d)"
+_AT_HOME = "|".join((
+    r"(?:1[ .-])?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}", r"(?:1[ .-])?[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}",
+    r"\(\d\d\)[ .-]?9?\d{4}[ .-]?\d{4}", r"\d\d 9\d{4}[ -]\d{4}",
+    r"0[1-9](?:[ .-]\d\d){4}", r"0\d{2,3}[ -]\d{3,4}[ -]\d{4}", r"0\d{4}[ -]\d{6}",
+))
+PHONE = rf"(?:\+(?:{_ABROAD}|{_OTHER})|(?<![\d.+-])(?:{_AT_HOME})(?![.-]?\d))"
 ACCOUNT = r"(?<![\d+])\d(?:[ -]?\d){12,17}(?!\d)"
 PERSONAL = "|".join((EMAIL, PHONE, ADDRESS, DATE, ACCOUNT))
 
@@ -76,15 +94,16 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches.
 
     Account numbers with a valid check digit get one that is valid. Phone numbers
-    keep their first digits up to the first separator. Dates that exist stay
-    within their hundred years, others are left alone.
+    keep their country code. Dates that exist stay within their hundred years,
+    others are left alone; 03/04/1999 is read as the third of April.
     """
     digits = F.regexp_replace(value, r"\D", "")
     moved = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "checked")
     check = F.pmod(-luhn_sum(F.concat(moved, F.lit("0"))), F.lit(10)).cast("string")
     account = F.when(luhn_sum(digits) % 10 == 0, F.concat(moved, check)).otherwise(permuted_digits(digits, key, "account"))
 
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
+    # A number has the same pseudonym with and without its country code or leading zero.
+    country = F.regexp_extract(value, rf"^\+(?:{'|'.join(NATIONAL)})(?:[ .-]?\(0\))?|^\+\d{{1,3}}(?=\D)|^\+\d|^1(?=[ .-])|^0", 0)
     local = F.substring(value, F.length(country) + 1, F.length(value))
     phone = F.concat(country, _refilled(local, permuted_digits(F.regexp_replace(local, r"\D", ""), key, "phone")))
 
@@ -94,16 +113,25 @@ def pseudonym(value: Column, key: str) -> Column:
         F.floor(host[side] / 256) if high else host[side] % 256 for side in ("left", "right") for high in (True, False)])
 
     # 36,525 days are 75 times 487.
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1800-01-01").cast("date"))
+    plain = F.translate(value, "/.", "--")
+    year_first, day_first = value.rlike(r"^\d{4}"), F.split(plain, "-")[1].try_cast("int") <= 12
+    read = F.when(year_first, F.try_to_date(plain, "yyyy-M-d")).when(day_first, F.try_to_date(plain, "d-M-yyyy")).otherwise(
+        F.try_to_date(plain, "M-d-yyyy"))
+    day = F.datediff(read, F.lit("1800-01-01").cast("date"))
     within = F.pmod(day, F.lit(36525))
     date = permuted(F.floor(within / 487), within % 487, F.lit(75), F.lit(487), key, "date")
     moved_day = F.date_add(F.lit("1800-01-01").cast("date"), (day - within + date["left"] * 487 + date["right"]).cast("int"))
 
+    written = F.when(year_first, F.date_format(moved_day, "yyyy-MM-dd")).when(day_first, F.date_format(moved_day, "dd-MM-yyyy")).otherwise(
+        F.date_format(moved_day, "MM-dd-yyyy"))
+    new_date = F.replace(written, F.lit("-"), F.regexp_extract(value, r"\D", 0))
+
     letters = F.translate(F.sha2(F.concat(F.lit(key), F.lower(value)), 256), "0123456789", "ghijklmnop")
     email = F.concat(F.substring(letters, 1, 12), F.lit("@"), F.substring(letters, 13, 8), F.lit(".invalid"))
     return (
-        F.when(value.contains("@"), email).when(value.startswith("+"), phone).when(value.rlike(f"^{ADDRESS}$"), address)
-        .when(value.rlike(f"^{DATE}$"), F.coalesce(moved_day.cast("string"), value)).otherwise(_refilled(value, account))
+        F.when(value.contains("@"), email).when(value.rlike(f"^{ADDRESS}$"), address)
+        .when(value.rlike(f"^{DATE}$"), F.coalesce(new_date, value)).when(value.rlike(f"^{PHONE}$"), phone)
+        .otherwise(_refilled(value, account))
     )
 
 

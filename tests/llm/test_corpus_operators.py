@@ -198,6 +198,24 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert replace_personal(cards, "secret").select("text").distinct().count() == 500
 
 
+def test_phones_end_before_the_next_number_and_dates_have_many_forms(spark):
+    # Personal data made up for the test.
+    phones = ["+1 (826) 555-4081 190.137.223.204", "+1 (826) 555-4081", "(826) 555-4081 12 times", "826-555-4081", "+18265554081"]
+    days = ["1999-12-31", "31/12/1999", "12/31/1999", "31.12.1999"]
+    more = ["+44 20 7946 0958 1999-12-31", "020 7946 0958", "(11) 98765-4321", "+372 5123 4567 190.137.223.204",
+            "+55 11 3456-7890 5 times"]
+    table = spark.createDataFrame(list(enumerate(phones + days + more)), "doc_id int, text string")
+    rows = [r for r in replace_personal(table, "secret").orderBy("doc_id").collect()]
+    new = [r["text"] for r in rows]
+    assert [r["n_replaced"] for r in rows] == [2, 1, 1, 1, 1, 1, 1, 1, 1, 2, 1, 1, 2, 1]
+    assert "137.223.204" not in new[0] + new[12] and new[0].startswith(new[1] + " ") and new[2].endswith(" 12 times")
+    assert new[13].endswith(" 5 times")
+    digits = [re.sub(r"\D", "", t)[-10:] for t in (new[1], new[2].removesuffix(" 12 times"), new[3], new[4])]
+    assert len(set(digits)) == 1 and digits[0] != "8265554081"
+    year, month, day = new[5].split("-")
+    assert new[6:9] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{day}.{month}.{year}"]
+
+
 def test_token_counts_are_those_of_the_library(docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoder = sentencepiece.SentencePieceProcessor(model_file=path)
