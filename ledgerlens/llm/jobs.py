@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import filter_audit, manifest
 from ledgerlens.llm.decontamination import find_benchmark_words, is_contaminated
+from ledgerlens.llm.exact_search import best_matches
 from ledgerlens.llm.jaccard_join import group_alike
 from ledgerlens.llm.mixing import mix_sources
 from ledgerlens.llm.pseudonyms import replace_personal
 from ledgerlens.llm.quality_rules import score_quality
+from ledgerlens.llm.storage import stored
 from ledgerlens.llm.suffix_dedup import remove_repeats
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import token_file_index, write_token_files
@@ -92,3 +97,49 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, "doc_id", "text", END_ID)
     return token_file_index(spark, path, "doc_id")
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether the proofs notice changed texts.
+
+    Every fifth document, by a hash of its id, is checked with its capital letters
+    made small, as if it had been changed after the manifest was built.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, tables_dir, "documents").select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("id"), manifest.digest_of(*fields).alias("digest"), *fields)
+    is_changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    changed = docs.withColumn("text", F.when(is_changed, F.translate("text", ascii_uppercase, ascii_lowercase)))
+    leaves = changed.select("tree", "id", "digest", F.when(is_changed, manifest.digest_of(*fields)).alias("changed"))
+    proofs = manifest.prove_rows(leaves)
+    folded = proofs.select(
+        F.col("leaf.id").alias("doc_id"), F.col("leaf.digest").alias("leaf"), "subroot", "root",
+        F.sha2(manifest.siblings_text("path"), 256).alias("proof_sha256"),
+        manifest.fold_up(F.coalesce("leaf.changed", "leaf.digest"), "path").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def best_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner products for every fiftieth vector."""
+    found = best_matches(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order.
+
+    A: fewer than 200 words; B: less than half of the words are different; C: more
+    than 3 % capital letters; D: any of ``#$%&*|``; E: the text of a smaller id.
+    """
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    text = F.coalesce("text", F.lit(""))
+    n_words, capitals = F.size("words"), F.regexp_count("text", F.lit("[A-Z]"))
+    judged = read_table(spark, tables_dir, "documents").select("doc_id", "lang", text.alias("text")).withColumn(
+        "words", filter_audit.split_words(F.col("text"))).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.sha2("text", 256).alias("content"),
+        (n_words < 200).alias("A"), (100 * F.size(F.array_distinct("words")) < 50 * n_words).alias("B"),
+        (100 * capitals > 3 * F.length("text")).alias("C"), F.col("text").rlike("[#$%&*|]").alias("D"))
+    rows = stored(judged.join(labels, "doc_id", "left"), "judged-texts")
+    failing = {name: rows.where(name) for name in "ABCD"} | {"E": filter_audit.later_copies(rows, "doc_id", "content")}
+    return filter_audit.audit_filters(rows, failing, "row", "part", {"good": "good_lost", "toxic": "toxic_lost"})
