@@ -51,6 +51,8 @@ def _placed(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     parallel from the number of its rows in each range.
     """
     keys = [F.col(c).asc_nulls_first() for c in ("tree", *order)]
+    # Finding the ranges reads the leaves once more; stored, they aren't hashed again.
+    leaves = stored(leaves, "manifest-digests")
     ordered = stored(
         leaves.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("row", F.monotonically_increasing_id()),
         "manifest-leaves").withColumn("part", F.shiftright("row", 33))
