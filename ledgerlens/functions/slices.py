@@ -55,11 +55,14 @@ class Dimension:
         return F.filter(tagged, lambda x: x.isNotNull())
 
 
-def as_date(as_of: str | date) -> Column:
+def as_date(as_of: str | date | Column) -> Column:
+    """A date given as text, as a date, or for each row by a column."""
+    if isinstance(as_of, Column):
+        return as_of
     return F.lit(as_of if isinstance(as_of, date) else date.fromisoformat(str(as_of)))
 
 
-def age_in_days(time_col: str | Column, as_of: str | date) -> Column:
+def age_in_days(time_col: str | Column, as_of: str | date | Column) -> Column:
     """Calendar days from the row's date to ``as_of`` (negative in the future)."""
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     return F.datediff(as_date(as_of), F.to_date(t))
@@ -82,7 +85,7 @@ def equals_member(label: str, column: str) -> Member:
     return Member(label, F.col(column) == F.lit(label))
 
 
-def window_member(label: str, time_col: str, as_of: str | date) -> Member:
+def window_member(label: str, time_col: str, as_of: str | date | Column) -> Member:
     """A trailing window member: ``ultimos<N>Dias`` or ``ultimos<N>meses``."""
     if label == ALL_LABEL:
         return Member(label, F.lit(True))
@@ -124,7 +127,7 @@ def segment_dimension(column: str, segments: list[str], name: str = "subproduto"
 
 
 def window_dimension(
-    time_col: str, as_of: str | date, labels: list[str], name: str = "janela"
+    time_col: str, as_of: str | date | Column, labels: list[str], name: str = "janela"
 ) -> Dimension:
     return Dimension(name, tuple(window_member(lbl, time_col, as_of) for lbl in labels))
 
@@ -137,7 +140,7 @@ _FAMILIES = {"subproduto": "equals", "janela": "window", "periodo": "period"}
 
 
 def dimension_from_contract(
-    name: str, members: list[dict[str, str]], as_of: str | date, family: str | None = None
+    name: str, members: list[dict[str, str]], as_of: str | date | Column, family: str | None = None
 ) -> Dimension:
     """Build a dimension from the contract form ``[{label: column}, ...]``.
 

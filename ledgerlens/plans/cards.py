@@ -111,7 +111,7 @@ def feature_rows(raw: DataFrame, segments: DataFrame, as_of: str | date | None =
     ))
 
 
-def views_from_contract(contract: dict, as_of: str | date) -> list[View]:
+def views_from_contract(contract: dict, as_of: str | date | Column) -> list[View]:
     views = []
     for name, spec in contract["aggregations"].items():
         dims = tuple(
