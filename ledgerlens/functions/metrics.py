@@ -14,8 +14,9 @@ A metric is ``{kind: [input_column, alias]}``. Kinds:
 All percentiles of one input column share a single array-valued
 ``percentile`` aggregate, so the group's value histogram is built once. With
 ``exact=False`` percentiles use ``percentile_approx``, whose buffer per
-group is bounded, for groups too large to hold exactly (the cube then counts
-distinct values in two phases, see ``operators.cube``).
+group is bounded, for groups with too many different values to hold exactly.
+Distinct counts are always exact and hold no set of values: they are taken in two
+steps and join the other metrics as rows of their own (see ``operators.cube``).
 """
 
 from __future__ import annotations
@@ -42,7 +43,6 @@ _BEYOND = re.compile(r"^cluster(?:Beyond|Acima)(\d+)$")
 MERGEABLE_KINDS = {"soma", "count", "maximo", "minimo", "media"}
 
 APPROX_PERCENTILE_ACCURACY = 10_000
-APPROX_DISTINCT_RSD = 0.02
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,11 @@ def is_distinct_kind(kind: str) -> bool:
     return kind in _DISTINCT
 
 
+def distinct_count(spec: MetricSpec) -> str:
+    """The column of the added rows that carry a group's number of distinct values."""
+    return f"__distinct_{spec.alias}"
+
+
 def bucket_bounds(kind: str) -> tuple[int, int | None] | None:
     """(lo, hi) of a bucket kind; hi is None for the open-ended bucket."""
     m = _BETWEEN.match(kind)
@@ -137,10 +142,7 @@ def plan_metrics(specs: list[MetricSpec], *, exact: bool = True) -> MetricPlan:
             )
             continue
         if spec.kind in _DISTINCT:
-            # size(collect_set) keeps the distinct values in the group buffer and
-            # merges partial sets map-side; count_distinct would add an Expand
-            # and a second shuffle.
-            agg = F.size(F.collect_set(c)).cast("bigint") if exact else F.approx_count_distinct(c, APPROX_DISTINCT_RSD)
+            agg = F.coalesce(F.sum(distinct_count(spec)), F.lit(0))
         elif spec.kind in _SIMPLE:
             agg = _SIMPLE[spec.kind](c)
         else:

@@ -12,6 +12,11 @@ Plan, chosen for large and skewed inputs:
    so a hot entity's cells spread over many reducers instead of one.
 4. Unpack the shared percentile arrays into the named metrics.
 
+Distinct counts hold no set of values. Each pair of key and value is found once,
+with the cells it occurs in as bits, and then counted in each of these cells. The
+counts enter the ``groupBy`` of step 3 as rows of their own. Bits merge like sums,
+so neither a busy key nor a popular value fills a task.
+
 Cells where an entity has no rows produce no row, and a view only covers
 rows whose key columns are all non-null.
 
@@ -22,24 +27,20 @@ more exploded tag, and key columns a view does not use are null.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.functions.metrics import MetricSpec, is_distinct_kind, plan_metrics
+from ledgerlens.functions.metrics import MetricSpec, distinct_count, is_distinct_kind, plan_metrics
 from ledgerlens.functions.slices import Dimension
 from ledgerlens.operators.rules import union_by_name
 
-
-def label_cells(df: DataFrame, keys: list[str], dimensions: list[Dimension], carry: list[str]) -> DataFrame:
-    """One row per input row and matching cell: keys, carried columns, labels."""
-    tagged = df.select(
-        *[F.col(k) for k in keys],
-        *[F.col(c) for c in carry if c not in keys],
-        *[d.label_array().alias(d.name) for d in dimensions],
-    )
-    return _explode_labels(tagged, [d.name for d in dimensions])
+WORD_BITS = 62
 
 
 def _explode_labels(df: DataFrame, names: list[str]) -> DataFrame:
@@ -72,32 +73,70 @@ def feature_cube(
     columns the dimension predicates read. Output columns: keys, one label
     column per dimension, then the metric aliases in the given order.
     """
-    inputs = _metric_inputs(metrics)
-    cells = label_cells(df.where(_keys_present(keys)), keys, dimensions, inputs)
-    group = [*keys, *[d.name for d in dimensions]]
-    if exact:
-        plan = plan_metrics(metrics, exact=True)
-        out = cells.groupBy(*group).agg(*plan.aggregates)
-        return out.select(*[F.col(c) for c in group], *plan.outputs)
-    # Bounded-memory variant: sketches for percentiles, and distinct counts in
-    # two phases (distinct (group, value) pairs, then a count per group), so
-    # no group ever holds its whole value set and small counts stay exact.
-    distinct = [m for m in metrics if is_distinct_kind(m.kind)]
-    others = [m for m in metrics if not is_distinct_kind(m.kind)]
-    plan = plan_metrics(others, exact=False)
-    out = cells.groupBy(*group).agg(F.count(F.lit(1)).alias("__rows"), *plan.aggregates)
-    out = out.select(*[F.col(c) for c in group], *plan.outputs)
-    for m in distinct:
-        pairs = cells.where(F.col(m.column).isNotNull()).select(*group, m.column).distinct()
-        counts = pairs.groupBy(*group).agg(F.count(F.lit(1)).alias(m.alias))
-        out = out.join(counts, group, "left").withColumn(m.alias, F.coalesce(F.col(m.alias), F.lit(0)))
-    return out.select(*group, *[m.alias for m in metrics])
+    inputs = [c for c in _metric_inputs(metrics) if c not in keys]
+    tagged = df.where(_keys_present(keys)).select(*keys, *inputs, *[d.label_array().alias(d.name) for d in dimensions])
+    return _aggregate_cells(tagged, keys, {d.name: d.labels for d in dimensions}, metrics, exact)
+
+
+def _aggregate_cells(tagged: DataFrame, keys: list[str], labels: dict[str, list[str]], metrics: list[MetricSpec],
+                     exact: bool) -> DataFrame:
+    """The metrics per key and cell; ``tagged`` holds the labels a row has in each dimension as an array."""
+    cells = _explode_labels(tagged, list(labels))
+    for m in metrics:
+        if is_distinct_kind(m.kind):
+            counts = _distinct_cells(tagged, keys, labels, m.column, distinct_count(m))
+            cells = cells.unionByName(counts, allowMissingColumns=True)
+    group = [*keys, *labels]
+    plan = plan_metrics(metrics, exact=exact)
+    return cells.groupBy(*group).agg(*plan.aggregates).select(*group, *plan.outputs)
+
+
+def _distinct_cells(tagged: DataFrame, keys: list[str], labels: dict[str, list[str]], column: str, out: str) -> DataFrame:
+    """The number of distinct non-null values of ``column`` per key and cell, as ``out``."""
+    *outer, inner = labels
+    parts = [labels[inner][i:i + WORD_BITS] for i in range(0, len(labels[inner]), WORD_BITS)]
+    width = len(parts[0])
+    in_word = WORD_BITS // width
+    # A block is all cells that differ in the last dimension only; a word holds some blocks.
+    blocks = list(product(*[labels[name] for name in outer], parts))
+    has = {(name, label): f"__{i}_{j}" for i, name in enumerate(labels) for j, label in enumerate(labels[name])}
+    flags = tagged.where(F.col(column).isNotNull()).select(
+        *keys, F.col(column).alias("__value"), *[F.array_contains(name, label).alias(flag) for (name, label), flag in has.items()])
+
+    bits = [reduce(Column.bitwiseOR, [F.when(F.col(has[inner, label]), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+                                      for i, label in enumerate(part)]).alias(f"__p{n}") for n, part in enumerate(parts)]
+    flags = flags.select("*", *bits)
+
+    def bits_of(block: tuple, place: int) -> Column:
+        *outside, part = block
+        inside = reduce(Column.__and__, [F.col(has[pair]) for pair in zip(outer, outside)], F.lit(True))
+        return F.when(inside, F.shiftleft(f"__p{parts.index(part)}", place * width)).otherwise(F.lit(0).cast("long"))
+
+    words = [reduce(Column.bitwiseOR, [bits_of(b, place) for place, b in enumerate(blocks[i:i + in_word])])
+             for i in range(0, len(blocks), in_word)]
+    pairs = flags.groupBy(*keys, "__value").agg(*[F.bit_or(w).alias(f"__w{i}") for i, w in enumerate(words)])
+
+    places = [{"word": n // in_word, "bit": n % in_word * width + i, **dict(zip(labels, (*outside, label)))}
+              for n, (*outside, part) in enumerate(blocks) for i, label in enumerate(part)]
+    schema = T.StructType([T.StructField("word", T.IntegerType()), T.StructField("bit", T.IntegerType()),
+                           *[T.StructField(name, T.StringType()) for name in labels]])
+    listed = pairs.select(*keys, F.array(*[f"__w{i}" for i in range(len(words))]).alias("__words"),
+                          F.explode(F.from_json(F.lit(json.dumps(places)), T.ArrayType(schema))).alias("__cell"))
+    there = listed.where(F.getbit(F.col("__words")[F.col("__cell")["word"]], F.col("__cell")["bit"]) == 1)
+    return there.select(*keys, *[F.col("__cell")[name].alias(name) for name in labels]).groupBy(*keys, *labels).agg(
+        F.count("*").alias(out))
 
 
 def entity_profile(df: DataFrame, keys: list[str], metrics: list[MetricSpec], *, exact: bool = True) -> DataFrame:
     """The metric list per key, over all of the key's rows (no cells)."""
     plan = plan_metrics(metrics, exact=exact)
-    out = df.groupBy(*keys).agg(*plan.aggregates)
+    rows = df.select(*dict.fromkeys([*keys, *_metric_inputs(metrics)]))
+    for m in metrics:
+        if is_distinct_kind(m.kind):
+            pairs = df.where(F.col(m.column).isNotNull()).select(*keys, F.col(m.column).alias("__value")).distinct()
+            counts = pairs.groupBy(*keys).agg(F.count("*").alias(distinct_count(m)))
+            rows = rows.unionByName(counts, allowMissingColumns=True)
+    out = rows.groupBy(*keys).agg(*plan.aggregates)
     return out.select(*[F.col(k) for k in keys], *plan.outputs)
 
 
@@ -109,17 +148,6 @@ def _metric_inputs(metrics: list[MetricSpec]) -> list[str]:
     return seen
 
 
-def cell_filter(dimensions: list[Dimension]) -> Column:
-    """True for rows that match at least one member of every dimension."""
-    cond = F.lit(True)
-    for d in dimensions:
-        any_member = F.lit(False)
-        for m in d.members:
-            any_member = any_member | m.predicate
-        cond = cond & any_member
-    return cond
-
-
 def _keys_present(keys: list[str] | tuple[str, ...]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -160,7 +188,6 @@ def multi_view_cube(
     # A metric may read a key column (distinct merchants per customer); it reads
     # an unmasked copy, since key columns are nulled for views without them.
     renamed = {c: (f"__in_{c}" if c in all_keys else c) for c in _metric_inputs(metrics)}
-    plan = plan_metrics([MetricSpec(m.kind, renamed[m.column], m.alias) for m in metrics], exact=exact)
 
     tags = F.filter(
         F.array(*[F.when(_keys_present(v.keys), F.lit(v.name)) for v in views]), lambda x: x.isNotNull()
@@ -181,10 +208,9 @@ def multi_view_cube(
         *[F.col(c).alias(r) for c, r in renamed.items()],
         *[per_view(lambda v, i=i: v.dimensions[i].label_array()).alias(name) for i, name in enumerate(dim_names)],
     )
-    labelled = _explode_labels(labelled, dim_names)
-    group = [view_column, *all_keys, *dim_names]
-    out = labelled.groupBy(*group).agg(*plan.aggregates)
-    return out.select(*[F.col(c) for c in group], *plan.outputs)
+    labels = {name: list(dict.fromkeys(label for v in views for label in v.dimensions[i].labels)) for i, name in enumerate(dim_names)}
+    return _aggregate_cells(labelled, [view_column, *all_keys], labels,
+                            [MetricSpec(m.kind, renamed[m.column], m.alias) for m in metrics], exact)
 
 
 def merge_cell_frames(cube: DataFrame, frames: list[DataFrame], keys: list[str], labels: list[str]) -> DataFrame:

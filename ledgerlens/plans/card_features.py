@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.metrics import half_open_buckets, parse_metrics
@@ -41,6 +41,20 @@ def approx_customer_feature_cube(spark: SparkSession, tables_dir: str, as_of: st
     return customer_feature_cube(spark, tables_dir, as_of, exact=False)
 
 
+def customer_cube_hot_clients(spark: SparkSession, tables_dir: str, as_of: str | date = AS_OF) -> DataFrame:
+    """The customer cube with each client's number and share of all rows, which tell busy clients apart.
+
+    The widest cell of a client holds all its rows, so their number comes from the cube.
+    """
+    rows = _rows(spark, tables_dir, as_of)
+    contract = C.aggregation_contract()
+    contract["aggregations"]["cliente"]["general"]["metrics"].append({"count": ["data_transacao", "linhasCliente"]})
+    cube = cards.view_cube(rows, contract, "cliente", as_of)
+    of_client = F.max("linhasCliente").over(Window.partitionBy("client_id"))
+    return cube.withColumn("linhasCliente", of_client).withColumn(
+        "parteLinhas", F.col("linhasCliente") / rows.agg(F.count("*")).scalar())
+
+
 def merchant_feature_cube(spark: SparkSession, tables_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Per merchant: 32 metrics for each of the 4 x 6 segment/window cells."""
     return cards.view_cube(_rows(spark, tables_dir, as_of), C.aggregation_contract(), "estabelecimento", as_of)
