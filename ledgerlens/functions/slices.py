@@ -34,6 +34,18 @@ _DAY_RANGE = re.compile(r"^dia(\d+)A(\d+)$")
 _HOUR_RANGE = re.compile(r"^hora(\d+)A(\d+)$")
 
 
+def snake_label(label: str) -> str:
+    """``ultimos7Dias`` -> ``ultimos_7_dias``, ``dia1A8`` -> ``dia_1_8``."""
+    parts = re.sub(r"(?<=\d)A(?=\d)", "_", label)
+    return re.sub(r"(?<=[a-z])(?=[A-Z0-9])|(?<=\d)(?=[A-Z])", "_", parts).lower()
+
+
+def camel_label(label: str) -> str:
+    """The inverse of ``snake_label``; a label without ``_`` is returned as it is."""
+    first, *rest = re.sub(r"(?<=\d)_(?=\d)", "A", label).split("_")
+    return first + "".join(part[:1].upper() + part[1:] for part in rest)
+
+
 @dataclass(frozen=True)
 class Member:
     label: str

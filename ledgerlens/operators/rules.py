@@ -66,6 +66,43 @@ def cast(df: DataFrame, types: Mapping[str, str], *, strict: bool = False) -> Da
     )
 
 
+# The text forms that a contract's types accept, spaces around them aside.
+TEXT_FORMS = {
+    "decimal": r"[+-]?\d+(\.\d+)?",
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "date": r"\d{4}-\d{2}-\d{2}",
+    "timestamp": r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?",
+}
+
+
+def cast_texts(df: DataFrame, types: Mapping[str, str], lost: str, offset: str = "-03:00") -> DataFrame:
+    """Cast text columns by strict forms and list in ``lost`` the columns whose text became null.
+
+    Text of another form or out of the type's range becomes null and never fails the
+    job. Decimals round half away from zero. A time without an offset is taken at
+    ``offset``, whatever the session's time zone. A missing column or an unknown type
+    raises ``ValueError`` before anything is read.
+    """
+    missing = [c for c in types if c not in df.columns]
+    unknown = [t for t in types.values() if t.split("(")[0] not in TEXT_FORMS]
+    if missing or unknown:
+        raise ValueError(f"cast names missing columns {missing} or unknown types {unknown}")
+
+    def typed(column: str, kind: str) -> Column:
+        text = F.btrim(F.col(column))
+        value = text
+        if kind == "timestamp":
+            value = F.when(text.rlike(r":\d{2}(\.\d+)?$") & ~text.rlike(r"[+-]\d{2}:\d{2}$"), F.concat(text, F.lit(offset))).otherwise(text)
+        return F.when(text.rlike(f"^{TEXT_FORMS[kind.split('(')[0]]}$"), value.try_cast(kind))
+
+    # Both the values and the list come from one projection, so every cast runs on the text.
+    cast_columns = {c: typed(c, t) for c, t in types.items()}
+    losses = F.filter(F.array(*[F.when(F.col(c).isNotNull() & value.isNull(), F.lit(c)) for c, value in cast_columns.items()]),
+                      lambda name: name.isNotNull())
+    return df.select(*[cast_columns[c].alias(c) if c in types else F.col(c) for c in df.columns], losses.alias(lost))
+
+
 def case_when_column(conditions: Mapping[str, str | Column]) -> Column:
     """First matching condition wins; ``else`` (if present) labels the rest."""
     branches = [(label, cond) for label, cond in conditions.items() if label != "else"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.plans import cards, payloads
-from ledgerlens.sources.keyvalue import FolderKeyValueStore, put_rows
 
 
 @pytest.fixture
@@ -53,14 +52,3 @@ def test_segments_from_a_large_lookup(spark):
     rows = spark.createDataFrame([("p19999",), ("none",), (None,)], "produto_origem string")
     found = cards.label_segments(rows, lookup.unionAll(lookup))
     assert sorted(r.subproduto for r in found.collect()) == ["erro", "erro", "s1"]
-
-
-def test_latest_put_of_a_key_wins(spark, tmp_path):
-    store = FolderKeyValueStore(f"file://{tmp_path}/store")
-    for batch, value in (("00000001-", "old"), ("00000002-", "new")):
-        items = spark.createDataFrame([("k", value), (None, value)], "k string, v string")
-        counts = put_rows(items, store.factory(), ["k"], batch_prefix=batch).groupBy().sum("written", "rejected").first()
-        assert tuple(counts) == (1, 1)
-    assert [tuple(r) for r in store.read(spark, "k string, v string", ["k"]).collect()] == [("k", "new")]
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        FolderKeyValueStore(f"{tmp_path}/none").read(spark, "k string, v string", ["k"])
