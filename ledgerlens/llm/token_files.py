@@ -37,9 +37,13 @@ class WordEncoder:
         self._known: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: set[str]) -> None:
-        """Find the ids of new words; one that ends in a mark is put together from both parts."""
+        """Find the ids of new words; one that ends in a mark is put together from both parts.
+
+        Only an ASCII letter may stand before the mark: others can turn into a letter
+        and an accent, which would join the mark.
+        """
         known = self._known
-        marked = [w for w in words if w[-1] in ".,!|" and w[:-1].isalpha()]
+        marked = [w for w in words if w[-1] in ".,!|" and w[:-1].isalpha() and w[-2].isascii()]
         plain = list({*(words.difference(marked)), *(w[:-1] for w in marked), *(w[-1] for w in marked)}.difference(known))
         for word, found in zip(plain, self._encoder.encode_batch_fast(plain, add_special_tokens=False)):
             known[word] = array("I", found.ids).tobytes()
