@@ -21,8 +21,12 @@ from ledgerlens.sources.tables import read_table
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    scored = score_quality(docs, read_table(spark, tables_dir, "labels"))
+    """Drop documents that the quality rules reject; without good and bad examples all stay."""
+    labels = read_table(spark, tables_dir, "labels")
+    worst, best = labels.agg(F.min("quality"), F.max("quality")).first()
+    if worst == best:
+        return docs
+    scored = score_quality(docs, labels)
     return scored.where(F.col("score") >= GOOD_SCORE).select(docs.columns)
 
 

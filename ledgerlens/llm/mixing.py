@@ -101,13 +101,13 @@ def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     Takes the options of ``mix_sources``. Documents that the mix doesn't take, and
     those without words, are left out.
     """
-    alike = mix_sources(docs, doc_id, text, source, **how).groupBy("key").agg(
+    alike = mix_sources(docs, doc_id, text, source, **how).groupBy(F.col("key").alias("__key")).agg(
         F.first("size").alias("__size"), F.count("*").alias("__rows"), F.sum("taken").alias("__taken")).where("__taken > 0")
-    keyed = docs.withColumn("key", F.xxhash64(F.lit(how.get("seed", 0)), F.col(doc_id), F.col(text)))
+    keyed = docs.withColumn("__key", F.xxhash64(F.lit(how.get("seed", 0)), F.col(doc_id), F.col(text)))
     whole = F.expr("__taken div (__rows * __size)")
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    turn = F.row_number().over(Window.partitionBy("__key").orderBy("__key")) - 1
     part = F.col("__taken") - F.col("__rows") * F.col("__size") * whole - turn * F.col("__size")
-    shared = keyed.join(alike, "key").withColumn("__part", F.greatest(F.lit(0), F.least(F.col("__size"), part)))
+    shared = keyed.join(alike, "__key").withColumn("__part", F.greatest(F.lit(0), F.least(F.col("__size"), part)))
     sizes = F.concat(F.array_repeat("__size", whole.cast("int")), F.array("__part"))
     copies = shared.withColumn("__words", F.explode(F.filter(sizes, lambda n: n > 0)))
     return copies.withColumn(text, F.when(F.col("__words") < F.col("__size"), first_words(text, F.col("__words")))

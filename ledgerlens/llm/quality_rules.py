@@ -7,7 +7,7 @@ one column expression, so scoring a corpus is a plain projection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 from typing import NamedTuple
@@ -25,8 +25,8 @@ class Rule(NamedTuple):
 
     conditions: tuple[tuple[str, bool, float], ...]
 
-    def column(self) -> Column:
-        tests = (F.col(name) <= bound if at_most else F.col(name) > bound for name, at_most, bound in self.conditions)
+    def column(self, of: Callable[[str], Column] = F.col) -> Column:
+        tests = (of(name) <= bound if at_most else of(name) > bound for name, at_most, bound in self.conditions)
         return reduce(and_, tests).cast("double")
 
 
@@ -70,8 +70,9 @@ class RuleEnsemble(NamedTuple):
     intercept: float
     weighted: tuple[tuple[Rule, float], ...]
 
-    def score(self) -> Column:
-        total = reduce(lambda a, b: a + b, (rule.column() * w for rule, w in self.weighted), F.lit(self.intercept))
+    def score(self, of: Callable[[str], Column] = F.col) -> Column:
+        """The score from the statistics that ``of`` gives by name."""
+        total = reduce(lambda a, b: a + b, (rule.column(of) * w for rule, w in self.weighted), F.lit(self.intercept))
         return 1 / (1 + F.exp(-total))
 
 
@@ -132,6 +133,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     ensemble = fit_rules(sample, "label", list(statistics))
     kept = [c for c in docs.columns if c not in ("held_out", "score")]
     told = F.struct(*[c.alias(name) for name, c in statistics.items()])
-    wide = docs.select(F.struct(*kept).alias("row"), told.alias("told")).select("row", "told.*")
-    return wide.select("row", ensemble.score().alias("score")).select(
-        "row.*", is_held_out(f"row.{doc_id}").alias("held_out"), "score")
+    # An array of one binds the statistics, or a filter on the score would repeat them for every rule.
+    score = F.transform(F.array(told), lambda t: ensemble.score(lambda name: t[name]))[0]
+    return docs.select(*kept, is_held_out(doc_id).alias("held_out"), score.alias("score"))

@@ -237,7 +237,8 @@ def _walk(queries: DataFrame, vectors: DataFrame, graph: DataFrame, k: int, reca
         queries.select("node", F.array(itself).cast(_FOUND).alias("found"))), 4 * pool), "walk")
     while True:
         good = F.filter(F.slice("found", 1, k), lambda f: f["score"] >= F.col("last") - F.abs("last") * 1e-9)
-        if (state.join(F.broadcast(nearest), "node").agg(F.sum(F.size(good)) / F.sum("size")).first()[0] or 1.0) >= recall:
+        share = state.join(F.broadcast(nearest), "node").agg(F.sum(F.size(good)) / F.sum("size")).first()[0]
+        if share is None or share >= recall:
             break
         ahead = F.filter(F.slice("found", 1, pool), lambda f: ~f["done"])
         waiting = state.agg(F.sum(F.size(ahead))).first()[0]

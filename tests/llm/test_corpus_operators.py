@@ -22,7 +22,7 @@ from ledgerlens.llm.mixing import mix_sources, take_mix
 from ledgerlens.llm.pseudonyms import replace_personal
 from ledgerlens.llm.quality_rules import score_quality
 from ledgerlens.llm.token_counts import PrefixCounter, count_tokens
-from ledgerlens.llm.token_files import read_token_files, token_file_index, write_token_files
+from ledgerlens.llm.token_files import WordEncoder, read_token_files, token_file_index, write_token_files
 from ledgerlens.llm.url_filter import ALLOW, BLOCK, HostRule, judge_urls
 from ledgerlens.llm.vector_search import nearest_vectors
 
@@ -255,6 +255,7 @@ def test_the_mix_meets_its_targets(docs, no_docs):
         assert math.isclose(rows[0]["target"], targets[s]) and abs(sum(r["taken"] for r in rows) - targets[s]) <= 1
     taken = take_mix(docs)
     assert taken.columns == docs.columns
+    assert {r["key"] for r in taken.collect()} <= {"k", None}
     words = Counter()
     for r in taken.collect():
         words[r["source"]] += len(re.findall(r"[^\x20\x09-\x0D]+", r["text"]))
@@ -282,6 +283,20 @@ def test_alike_texts_share_a_component(docs, no_docs):
     assert group_alike(no_docs).count() == 0
 
 
+def test_word_encoder_equals_the_library():
+    """Random letters of many scripts, with marks and spaces between them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
+        definition = f.read()
+    ours, library = WordEncoder(definition), Tokenizer.from_str(definition.decode())
+    random = np.random.default_rng(5)
+    letters = [chr(c) for a, b in ((97, 123), (65, 91), (0xC0, 0x250), (0x370, 0x400), (0x5D0, 0x5EB), (0xFB1D, 0xFB4F), (0x300, 0x310), (0x1E00, 0x1F00))
+               for c in range(a, b)]
+    marks = list(".,!| \n'-") + [". ", ", "]
+    texts = ["BİRİNCİ. é, é, x|", *("".join(random.choice(letters) if random.random() < 0.7 else random.choice(marks) for _ in range(60)) for _ in range(3000))]
+    for text in texts:
+        assert ours.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
+
+
 def test_token_files_give_back_the_ids(spark, docs, no_docs, tmp_path):
     path = str(tmp_path / "ids")
     write_token_files(docs, path, "doc_id", "text", 1)
