@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.slices import snake_label
 from ledgerlens.operators.cube import merge_cell_frames
 from ledgerlens.operators.recency import recency
-from ledgerlens.plans import cards, contracts as C, pipelines
+from ledgerlens.plans import card_views, cards, contracts as C, documents, pipelines
 
 
 def test_merge_cell_frames_adds_columns_and_cells(spark):
@@ -69,3 +71,60 @@ def test_features_run_from_their_contract_alone(spark, sf001, tmp_path):
     pipelines.run_features(spark, str(tmp_path / "contract.json"), "2024-07-01")
     written = spark.read.parquet(str(tmp_path / "features"))
     assert written.count() == cards.view_cube(rows, contract, "cliente", "2024-07-01").count() > 0
+
+
+def snake_labels(contract):
+    """The same contract with its labels in snake_case."""
+    text = json.dumps(contract)
+    for _, spec in contract["aggregations"].items():
+        for members in spec["general"]["dimensions"].values():
+            for label in {label for m in members for label in m}:
+                text = text.replace(f'{{"{label}":', f'{{"{snake_label(label)}":')
+    return json.loads(text)
+
+
+def test_contract_files_lead_from_raw_rows_to_documents(spark, sf001, tmp_path):
+    snapshot, views = pipelines.serving_contracts(sf001, f"{tmp_path}/out")
+    names = []
+    for i, contract in enumerate([snapshot, snake_labels(views[0]), *views[1:]]):
+        names.append(str(tmp_path / f"{i}.json"))
+        (tmp_path / f"{i}.json").write_text(json.dumps(contract))
+    found = pipelines.run_serving(spark, names[0], names[1:], "2024-07-01").collect()
+
+    recency = {(r["visao"], "#".join(filter(None, (r["client_id"], r["estabelecimento"])))): r
+               for r in card_views.recency_features(spark, sf001).collect()}
+    plain = [d for job in (documents.customer_documents, documents.merchant_documents, documents.client_merchant_documents)
+             for d in job(spark, sf001).collect()]
+    assert len(found) == len(plain) == len(recency)
+    served = {(d["visao"], d["cod_chav_patc"]): json.loads(d["metricas"]) for d in found}
+    assert {d["data_processamento"] for d in found} == {"2024-07-01"}
+    for d in plain:
+        key = d["visao"], d["cod_chav_patc"]
+        for segment, windows in json.loads(d["metricas"]).items():
+            for window, periods in windows.items():
+                for period, metrics in periods.items():
+                    widest = (segment, window, period) == ("geral", "ultimos365Dias", "geral")
+                    wanted = {m: "1900-01-01T00:00:00" if v is None else pytest.approx(v) if isinstance(v, float) else v for m, v in metrics.items()}
+                    wanted |= {m: recency[key][m] if widest else 0 for m in ("diasDesdePrimeiraTransacao", "diasDesdeUltimaTransacao")}
+                    assert served[key][segment][window][period] == wanted
+
+
+@pytest.mark.parametrize("fault", ["rule", "metric", "label", "segment", "default", "default type", "column"])
+def test_faulty_contracts_fail_before_anything_is_written(spark, sf001, tmp_path, fault):
+    snapshot, views = pipelines.serving_contracts(sf001, f"{tmp_path}/out")
+    general = views[2]["aggregations"]["cliente_estabelecimento"]["general"]
+    if fault == "rule":
+        snapshot["sanitization"]["drop_all"] = True
+    elif fault == "column":
+        snapshot["sanitization"]["remove_nulls"] = ["nope"]
+    elif fault == "metric":
+        general["metrics"].append({"moda": ["valor", "modaValor"]})
+    elif fault == "label":
+        general["dimensions"]["janela"].append({"ultimas_horas": "data_transacao"})
+    elif fault == "segment":
+        general["dimensions"]["subproduto"].append({"credito": "subproduto"})
+    else:
+        views[2]["metrics_default_values"]["nope" if fault == "default" else "somaValor"] = "none"
+    with pytest.raises(ValueError):
+        pipelines.run_serving(spark, snapshot, views, "2024-07-01")
+    assert not (tmp_path / "out").exists()
