@@ -12,6 +12,7 @@ from ledgerlens.operators import cumulative as CU
 from ledgerlens.plans import card_snapshot as CS
 from ledgerlens.plans import cumulative as CP
 from ledgerlens.plans import transfers as TR
+from ledgerlens.sources.items import current_items
 from ledgerlens.sources.synth import synth_card_transactions, synth_transfers
 from ledgerlens.streaming import jobs as S
 from tests.oracle import rows
@@ -69,3 +70,27 @@ def test_synthetic_tables_ignore_partitioning(spark, few_days):
     assert _multiset(b.repartition(3)) == _multiset(b)
     assert b.where(F.reverse("NUMERO_CPF_CNPJ_ORIGEM") != F.col("NUMERO_CPF_CNPJ_DESTINO")).count() == 0
     assert rows(a.agg(F.count("*").alias("n")))[0]["n"] == 300
+
+
+def test_a_stopped_stream_repeats_its_last_batch_without_a_trace(spark, few_days, tmp_path):
+    raw, state = TR.read_raw_transfers(spark, few_days), CP.read_state(spark, few_days)
+    staging, landing, checkpoint = (str(tmp_path / name) for name in ("staging", "landing", "checkpoint"))
+    S._stage_transfers(raw, staging)
+    os.mkdir(landing)
+    deliveries = sorted(name for name in os.listdir(staging) if "=" in name)
+    assert len(deliveries) > 1
+    for name in deliveries:
+        shutil.copytree(f"{staging}/{name}", f"{landing}/{name}")
+        query = S.start_cumulative_stream(spark, landing, state, str(tmp_path / "totals"), checkpoint)
+        query.processAllAvailable()
+        query.stop()
+        # Without its commit the batch counts as unfinished and runs again after the restart.
+        last = max((int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()))
+        for log in (f"{last}", f".{last}.crc"):
+            os.remove(f"{checkpoint}/commits/{log}")
+    query = S.start_cumulative_stream(spark, landing, state, str(tmp_path / "totals"), checkpoint)
+    query.processAllAvailable()
+    query.stop()
+    merged = CU.upsert(state, current_items(spark, str(tmp_path / "totals"), CP.STATE_SCHEMA, CP.PAIR), CP.PAIR)
+    full = CU.upsert(state, CU.delta(TR.transfers(spark, few_days), state, CP.PAIR), CP.PAIR)
+    assert _multiset(merged) == _multiset(full)
