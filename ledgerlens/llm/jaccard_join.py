@@ -28,6 +28,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 SKETCH_WORDS = 8
 LEVELS = (1, 2, 4, 8)
+LOOK_BACK = 8
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
 _BLOCK = 1 << 20
@@ -135,7 +136,7 @@ def _may_link(a: str, b: str) -> Column:
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
-    """``shingle, key, size, met, level, sketch``: the entries by which texts are found.
+    """``key, size, met, level, prefix, sketch``: the shingles by which each text is found, rare ones first.
 
     ``met`` counts the shingles that other texts have too. The level is the one of
     ``LEVELS`` with the least estimated cost: entries read, and candidates that
@@ -158,21 +159,52 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     chosen = by_text.withColumn("level", best["level"]).withColumn("met", F.size("own"))
     kept = F.coalesce(*[F.when(F.col("level") == n, prefix(n)) for n in LEVELS])
     return (
-        chosen.select("key", "met", "level", F.explode(kept).alias("entry"))
-        .join(sets.select("key", "size", "sketch"), "key")
-        .select("entry.shingle", "key", "size", "met", "level", "sketch")
+        chosen.select("key", "size", "met", "level", kept["shingle"].alias("prefix")).where(F.size("prefix") > 0)
+        .join(sets.select("key", "sketch"), "key")
     )
 
 
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of keys whose whole sets are alike."""
-    own = sets.select("key", "shingles")
+def _alike(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of keys whose whole sets are alike.
+
+    Looks at sizes and sketches first, then asks for as many shared prefix shingles
+    as the lower level of both, and only then reads the whole sets.
+    """
+    def both(found: DataFrame, table: DataFrame, test: Column) -> DataFrame:
+        x, y = table.alias("x"), table.alias("y")
+        return found.join(x, F.col("a") == F.col("x.key")).join(y, F.col("b") == F.col("y.key")).where(test).select("a", "b")
+
+    near = both(pairs, prefixes.select("key", "size", "met", "sketch"), _may_link("x", "y"))
+    matches = F.size(F.array_intersect("x.prefix", "y.prefix"))
+    often = both(near, prefixes.select("key", "level", "prefix"), matches >= F.least("x.level", "y.level"))
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
     union = F.size("x.shingles") + F.size("y.shingles") - shared
-    return (
-        pairs.join(own.alias("x"), F.col("a") == F.col("x.key")).join(own.alias("y"), F.col("b") == F.col("y.key"))
-        .where(100 * shared >= PERCENT * union).select("a", "b")
-    )
+    return both(often, sets.select("key", "shingles"), 100 * shared >= PERCENT * union)
+
+
+def _pairs_apart(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of texts in different groups that share prefix shingles and may be alike.
+
+    A pair is wanted once, not once for each shared shingle. It is left out where
+    one of the shingles just before the shared one is shared as well, since the pair
+    is found there or further ahead. At the first shared shingle, what both texts
+    have from there on bounds what they can share.
+    """
+    placed = prefixes.join(groups, F.col("key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "key"))
+    split = placed.select("component", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"))
+    open_shingles = stored(split.where("low != high").select("shingle"), "open-shingles")
+    entries = placed.select("key", "component", "size", "met", "sketch", "prefix", F.posexplode("prefix").alias("at", "shingle")).select(
+        "shingle", "key", "component", "size", "met", "sketch", (F.col("met") - F.col("at")).alias("left"),
+        F.slice("prefix", F.greatest(F.lit(1), F.col("at") + 1 - LOOK_BACK), F.least(F.col("at"), F.lit(LOOK_BACK))).alias("before"))
+    found = stored(entries.join(open_shingles, "shingle"), "open")
+    x, y = found.alias("x"), found.alias("y")
+    return x.join(
+        y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((100 + PERCENT) * F.least("x.left", "y.left") >= PERCENT * (F.col("x.size") + F.col("y.size")))
+        & ~F.arrays_overlap("x.before", "y.before") & _may_link("x", "y"),
+    ).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
 
 
 def link_texts(texts: DataFrame) -> DataFrame:
@@ -182,29 +214,17 @@ def link_texts(texts: DataFrame) -> DataFrame:
     wanted = stored(_screened(texts.select("key", "text")).join(first, "key"), "screened")
     chosen = texts.join(wanted, (texts["key"] == wanted["key"]) & texts["id"].eqNullSafe(wanted["id"]))
     sets = stored(_sets(chosen.select(texts["key"], "text")).dropDuplicates(["key"]), "shingle-sets")
-    entries = stored(_prefixes(sets), "prefixes")
+    prefixes = stored(_prefixes(sets), "prefixes")
 
     # The text with the smallest share of shingles of its own is the likeliest centre of a group.
-    fields = F.struct((1 - F.col("met") / F.col("size")).alias("own"), "key", "size", "met", "sketch")
-    centres = entries.groupBy("shingle").agg(F.min(fields).alias("c"), F.max("key").alias("last"), F.min("key").alias("least"))
-    centred = entries.alias("e").join(centres.where("last != least").select("shingle", "c.*").alias("c"), "shingle")
-    spokes = centred.where((F.col("e.key") != F.col("c.key")) & _may_link("e", "c")).select(
-        F.least("e.key", "c.key").alias("a"), F.greatest("e.key", "c.key").alias("b")).distinct()
-    links = stored(_alike(spokes, sets), "alike")
+    entries = prefixes.select("key", (1 - F.col("met") / F.col("size")).alias("own"), F.explode("prefix").alias("shingle"))
+    centres = entries.groupBy("shingle").agg(F.min(F.struct("own", "key")).alias("c"), F.count("*").alias("n"))
+    spokes = entries.join(centres.where("n > 1").select("shingle", F.col("c.key").alias("centre")), "shingle").where("key != centre")
+    pairs = spokes.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
+    links = stored(_alike(pairs, prefixes, sets), "alike")
     groups = connected_components(links)
 
-    grouped = entries.join(groups, F.col("key") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "key")).drop("node")
-    split = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_entries = stored(grouped.join(split.where("low != high").select("shingle"), "shingle"), "open")
-    x, y = open_entries.alias("x"), open_entries.alias("y")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key"))
-    met = x.join(y, apart & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
-    rest = (
-        met.groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-        .agg(F.count("*").alias("n"), F.min(F.least("x.level", "y.level")).alias("level")).where("n >= level")
-    )
-    more = stored(_alike(rest.select("a", "b"), sets), "alike")
+    more = stored(_alike(_pairs_apart(prefixes, groups), prefixes, sets), "alike")
     return groups if more.isEmpty() else connected_components(links.unionAll(more))
 
 

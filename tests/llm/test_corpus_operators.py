@@ -283,6 +283,22 @@ def test_alike_texts_share_a_component(docs, no_docs):
     assert group_alike(no_docs).count() == 0
 
 
+def test_groups_meet_beside_a_shared_passage(spark):
+    """One passage fills three quarters of many texts; a few of them are also alike, some only through a third one."""
+    passage = prose(90, 300)
+    texts = [f"{passage} {prose(100 + i, 100)}" for i in range(40)]
+    texts += [f"{passage} {prose(100, 70 + 5 * k)} {prose(200 + k, 30 - 5 * k)}" for k in range(6)]
+    texts += [" ".join(prose(300, 500).split()[40 * k:40 * k + 300]) for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    assert {r["id"]: r["component_id"] for r in group_alike(docs).collect()} == dict(enumerate(group))
+
+
 def test_word_encoder_equals_the_library():
     """Random letters of many scripts, with marks and spaces between them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
