@@ -56,7 +56,8 @@ def audit_filters(rows: DataFrame, failing: Mapping[str, DataFrame], key: str, p
     # The bits of ``earlier`` are the filters that came before.
     sets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))).alias("earlier")
     fails = reduce(DataFrame.unionByName, tables).select("*", sets).withColumn("member", F.expr("shiftright(earlier, filter) & 1 = 1"))
-    after, before = fails.where("not member"), fails.where("member").select(key, "earlier")
+    # The stored ids are small, but each stands for all its sets: too many rows to broadcast.
+    after, before = fails.where("not member"), fails.where("member").select(key, "earlier").hint("merge")
     case = [part, "filter", "earlier"]
     removed = after.join(before, [key, "earlier"], "left_anti").groupBy(*case).agg(
         F.count("*").alias("removed"), *[F.count_if(m).alias(name) for m, name in marks.items()])

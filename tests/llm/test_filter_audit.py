@@ -61,3 +61,9 @@ def test_words_end_at_ascii_white_space_only(spark):
     texts = ["", " \t ", "a", "\x0b a\xa0b  c\r\n", "x" * 100_000 + " y"]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(split_words(F.col("text"))).collect()
     assert [r[0] for r in found] == [re.findall(r"[^\x20\x09-\x0D]+", t) for t in texts]
+
+
+def test_sets_of_earlier_filters_are_not_broadcast(spark):
+    plan = judged(spark, [(1, "x", "a $", True, False)])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan and "Join LeftSemi" in plan
+    assert all("rightHint=(strategy=merge)" in line for line in plan.splitlines() if "Join LeftAnti" in line or "Join LeftSemi" in line)
