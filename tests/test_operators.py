@@ -16,6 +16,7 @@ from ledgerlens.functions.timeparse import epoch_seconds, local_time_at_offset,
 from ledgerlens.operators import cumulative as CU
 from ledgerlens.operators import reshape as R
 from ledgerlens.operators import rules
+from ledgerlens.operators import cube as cubes
 from ledgerlens.operators.cube import feature_cube
 from tests.oracle import rows
 
@@ -170,3 +171,26 @@ def test_only_one_whole_json_object_is_read(spark):
     texts = ['{"a": "x"}', '{"a": "x"} tail', '{"a": "x"}, {"a": "y"}', '["a"]', "", None]
     table = spark.createDataFrame([(t,) for t in texts], "body string")
     assert [r[0] for r in table.select(one_object("body", "a: string")["a"]).collect()] == ["x", *[None] * 5]
+
+
+def _payments_cube(spark):
+    df = spark.createDataFrame([(f"c{i % 7 % 4}", f"m{i % 5}", f"s{i % 3}", i * 37 % 101, datetime(2024, 6, 1 + i % 30, i % 24)) for i in range(200)],
+                               "client_id string, destino string, seg string, valor long, t timestamp_ntz")
+    dims = [segment_dimension("seg", ["s0", "s1"]), window_dimension("t", "2024-07-01", ["ultimos7Dias", "ultimos30Dias"]),
+            period_dimension("t", ["noturno", "geral"])]
+    metrics = parse_metrics([{"countDistinct": ["destino", "d"]}, {"soma": ["valor", "s"]}, {"mediana": ["valor", "med"]}])
+    return feature_cube(df, ["client_id"], dims, metrics)
+
+
+def test_cells_are_never_shuffled(spark):
+    """Rows are shuffled by their key before they multiply, and an entity's cells lie together."""
+    gathered = _payments_cube(spark).groupBy("client_id").agg(F.collect_list("s"))
+    plan = gathered._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(client_id" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_busy_keys_have_the_same_cells(spark, monkeypatch):
+    expected = sorted(map(tuple, _payments_cube(spark).collect()))
+    monkeypatch.setattr(cubes, "BUSY_ROWS", 40)  # some clients have more rows, some fewer
+    assert sorted(map(tuple, _payments_cube(spark).collect())) == expected
