@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 
+from pyspark.sql import functions as F
+
 from ledgerlens.plans import card_features as CF
 from ledgerlens.plans import documents as D
 from ledgerlens.plans import model_metrics as MM
@@ -106,3 +108,10 @@ def test_json_export_lines_parse_back(spark, sf001):
         doc = json.loads(r["line"])
         assert set(doc) == {"cod_chav_patc", "cod_orde_tran", "metricas", "visao"}
         assert doc["cod_chav_patc"] == r["cod_chav_patc"] and doc["visao"] == r["visao"]
+
+
+def test_exported_lines_are_compressed(spark, tmp_path):
+    lines = spark.createDataFrame([("{}", "cliente"), ("{}", "estabelecimento")], "line string, visao string")
+    D.export_documents(lines, str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/view=*/*.txt.gz"))) == 2
+    assert spark.read.text(str(tmp_path / "out")).where(F.col("value") == "{}").count() == 2
