@@ -110,8 +110,19 @@ def test_json_export_lines_parse_back(spark, sf001):
         assert doc["cod_chav_patc"] == r["cod_chav_patc"] and doc["visao"] == r["visao"]
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(client_id")
+
+
 def test_exported_lines_are_compressed(spark, tmp_path):
     lines = spark.createDataFrame([("{}", "cliente"), ("{}", "estabelecimento")], "line string, visao string")
     D.export_documents(lines, str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/view=*/*.txt.gz"))) == 2
     assert spark.read.text(str(tmp_path / "out")).where(F.col("value") == "{}").count() == 2
+
+
+def test_stored_cells_are_shuffled_before_they_are_text(spark):
+    cube = spark.createDataFrame([("a", "geral", "ultimos7Dias", "geral", 1)], "client_id string, subproduto string, janela string, periodo string, n long")
+    docs = D.json_view_documents(D.gathered(cube, ["client_id"]), "cliente", ["client_id"], D.view_levels("cliente"))
+    assert _shuffles(docs) == 1
+    assert json.loads(docs.first()["metricas"])["geral"]["ultimos7Dias"]["geral"] == {"n": 1}
