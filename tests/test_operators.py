@@ -18,6 +18,7 @@ from ledgerlens.operators import reshape as R
 from ledgerlens.operators import rules
 from ledgerlens.operators import cube as cubes
 from ledgerlens.operators.cube import feature_cube
+from ledgerlens.sources.writers import write_table
 from tests.oracle import rows
 
 
@@ -194,3 +195,10 @@ def test_busy_keys_have_the_same_cells(spark, monkeypatch):
     expected = sorted(map(tuple, _payments_cube(spark).collect()))
     monkeypatch.setattr(cubes, "BUSY_ROWS", 40)  # some clients have more rows, some fewer
     assert sorted(map(tuple, _payments_cube(spark).collect())) == expected
+
+
+def test_rows_can_be_written_where_they_lie(spark, tmp_path):
+    df = spark.range(100).selectExpr("id", "id % 2 AS p").repartition(4, "id")
+    write_table(df, str(tmp_path / "t"), {"partitions": ["p"]}, gather=False)
+    assert len(list(tmp_path.glob("t/p=0/*.parquet"))) == 4
+    assert spark.read.parquet(str(tmp_path / "t")).distinct().count() == 100
