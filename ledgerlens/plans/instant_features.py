@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.timeparse import wall_clock
-from ledgerlens.operators.instants import MICROS_PER_DAY, micros, with_earlier
+from ledgerlens.operators.instants import MICROS_PER_DAY, from_micros, micros, with_spans
 from ledgerlens.plans import contracts as C
 from ledgerlens.plans import transfers
 from ledgerlens.sources.tables import read_table
@@ -32,28 +32,19 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
 def velocity_features(payments: DataFrame, windows: Sequence[int] = VELOCITY_DAYS) -> DataFrame:
     """Number and sum of a client's earlier payments by window, the pause before this one, and whether the merchant is new.
 
-    Payments at the same instant don't know of each other. Every payment asks for the
-    running totals at its own instant and at the start of each window.
+    Payments at the same instant don't know of each other.
     """
-    own = ["id_transacao", "client_id", "destino", "data_transacao", "valor"]
-    asked = payments.select(*own, micros("data_transacao").alias("t"), F.explode(F.array(*map(F.lit, (0, *windows)))).alias("dias"))
-    counts = F.col("dias") == 0
-    events = asked.select(
-        *own, "t", "dias", (F.col("t") - F.col("dias") * F.lit(MICROS_PER_DAY)).alias("at"),
-        F.when(counts, F.lit(1)).alias("n"), F.when(counts, F.col("valor")).alias("soma"), F.when(counts, F.col("t")).alias("ultima"))
-    known = with_earlier(events, "client_id", "at", ["n", "soma"], ["ultima"])
-
-    def total(name: str, days: int) -> Column:
-        return F.max(F.when(F.col("dias") == days, F.col(f"earlier_{name}")))
-
-    features = [(total(c, 0) - total(c, n)).alias(f"ultimos{n}Dias_{label}")
-                for n in windows for c, label in (("n", "transacoes"), ("soma", "somaValor"))]
-    pause = F.floor((F.col("t") - total("ultima", 0)) / 1_000_000).alias("segundosDesdeAnterior")
-    found = known.groupBy(*own, "t").agg(*features, pause)
-    met = payments.groupBy("client_id", "destino").agg(F.min(micros("data_transacao")).alias("primeira"))
-    return found.join(met, ["client_id", "destino"], "left").select(
-        "id_transacao", "client_id", "data_transacao", "valor", *[c for c in found.columns if c not in (*own, "t")],
-        (F.col("t") == F.col("primeira")).alias("estabelecimentoNovo"))
+    at = micros("data_transacao")
+    met = F.min(at).over(Window.partitionBy("client_id", "destino"))
+    timed = payments.select(
+        "id_transacao", "client_id", "valor", at.alias("t"), F.when(F.col("destino").isNotNull(), at == met).alias("estabelecimentoNovo"),
+        F.lit(1).alias("transacoes"), F.col("valor").alias("somaValor"))
+    known = with_spans(timed, "client_id", "t", {f"ultimos{n}Dias": (-n * MICROS_PER_DAY, 0) for n in windows},
+                       ["transacoes", "somaValor"], previous="anterior")
+    return known.select(
+        "id_transacao", "client_id", from_micros("t").alias("data_transacao"), "valor",
+        *[f"ultimos{n}Dias_{c}" for n in windows for c in ("transacoes", "somaValor")],
+        F.floor((F.col("t") - F.col("anterior")) / 1_000_000).alias("segundosDesdeAnterior"), "estabelecimentoNovo")
 
 
 def transaction_velocity_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,17 +59,13 @@ def pass_through(settled: DataFrame, hours: int = 24) -> DataFrame:
     reach its amount. Each is judged alone. Payments to oneself don't count.
     """
     moved = settled.where("pagador != recebedor").select("id_fim_a_fim", "pagador", "recebedor", "valor", micros("data_hora").alias("t"))
-    paid = moved.select(F.col("pagador").alias("documento"), F.col("t").alias("at"), F.lit(1).alias("n"), F.col("valor").alias("soma"))
-    # Running totals are of earlier instants, so an instant is included by asking one microsecond later.
-    ends = F.explode(F.array(F.lit(0), F.lit(hours * 3_600_000_000))).alias("depois")
-    asks = moved.select("id_fim_a_fim", F.col("recebedor").alias("documento"), "valor", "t", ends).withColumn(
-        "at", F.col("t") + F.col("depois") + 1)
-    known = with_earlier(paid.unionByName(asks, allowMissingColumns=True), "documento", "at", ["n", "soma"]).where("id_fim_a_fim is not null")
-
-    def later(name: str) -> Column:
-        return F.max(f"earlier_{name}") - F.min(f"earlier_{name}")  # amounts are never negative, so totals only grow
-
-    judged = known.groupBy("id_fim_a_fim", "documento", "valor").agg(((later("n") > 0) & (later("soma") >= F.col("valor"))).alias("repassada"))
+    paid = moved.select(F.col("pagador").alias("documento"), "t", F.lit(1).alias("n"), F.col("valor").alias("soma"))
+    received = moved.select("id_fim_a_fim", F.col("recebedor").alias("documento"), "valor", "t")
+    # From the next instant through the last.
+    later = {"depois": (1, hours * 3_600_000_000 + 1)}
+    known = with_spans(received.unionByName(paid, allowMissingColumns=True), "documento", "t", later, ["n", "soma"],
+                       asks=F.col("id_fim_a_fim").isNotNull())
+    judged = known.withColumn("repassada", (F.col("depois_n") > 0) & (F.col("depois_soma") >= F.col("valor")))
     passed = F.sum(F.when(F.col("repassada"), F.col("valor")))
     found = judged.groupBy("documento").agg(
         F.count("*").alias("recebidas"), F.sum("valor").cast("decimal(28,2)").alias("somaRecebida"),
