@@ -141,6 +141,15 @@ def test_one_long_vector_leaves_the_others_in_order(spark):
     assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
 
 
+def test_nearest_are_found_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 150)
+    monkeypatch.setattr(vector_search, "CELL_QUERIES", 10)
+    rng = np.random.default_rng(4)
+    # Half of the vectors lie close together and fill more than one cell's share.
+    vectors = np.vstack([rng.standard_normal((600, 16)), np.full((600, 16), 0.5) + 0.01 * rng.standard_normal((600, 16))])
+    assert recall_of_nearest(spark, vectors.astype(np.float32)) >= 0.95
+
+
 def test_quality_rules_tell_held_out_junk(spark, docs):
     junk = [" ".join(f"{w}### $$%" for w in prose(i, 60).split()) for i in range(120)]
     rows = [(i, prose(i, 60) + ".") for i in range(120)] + [(200 + i, t) for i, t in enumerate(junk)]
