@@ -86,13 +86,13 @@ def _walk(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, entries:
     if len(entries) < pool:
         more = pool - len(entries)
         scores, found = np.pad(scores, ((0, 0), (0, more)), constant_values=-np.inf), np.pad(found, ((0, 0), (0, more)))
-    done = np.isinf(scores)
+    done, step = np.isinf(scores), max(STEP, pool // 4)
     while True:
         if scores.shape[1] > pool:
             best = np.argpartition(-scores, pool - 1, axis=1)[:, :pool]
             scores, found, done = (np.take_along_axis(x, best, axis=1) for x in (scores, found, done))
         ahead = np.where(done, -np.inf, scores)
-        ahead = np.argpartition(-ahead, STEP - 1, axis=1)[:, :STEP]
+        ahead = np.argpartition(-ahead, step - 1, axis=1)[:, :step]
         fresh = ~done[lines, ahead]
         if not fresh.any():
             return found, scores
@@ -147,7 +147,7 @@ class _Cell:
             found, scores = self._walk(some)
             if (np.take_along_axis(is_near, found, axis=1) & np.isfinite(scores)).sum() >= self.recall * is_near.sum():
                 break
-            self.pool, self.entries = self.pool * 3 // 2, self.entries * 3 // 2 + 1
+            self.pool, self.entries = self.pool * 5 // 4, self.entries * 3 // 2 + 1
 
     def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best found for each query, best first; a score is -inf where there are fewer."""
@@ -208,8 +208,8 @@ def _homes(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
         np.argmax(vectors[i:i + 1024] @ centres.T - lengths, axis=1) for i in range(0, len(vectors), 1024)]])
 
 
-def _visits(nodes: DataFrame, asked: np.ndarray, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a query visits, so that they hold the share ``recall`` of the true ``k`` nearest of the ``asked`` vectors."""
+def _visits(nodes: DataFrame, asked: np.ndarray, centres: np.ndarray, k: int, recall: float) -> tuple[int, float]:
+    """How many cells a query visits to have the share ``recall`` of the true ``k`` nearest of the ``asked`` vectors, and the share there."""
     width = centres.shape[1]
     turns = np.argsort(np.argsort(-(asked @ centres.T), axis=1), axis=1)
 
@@ -231,8 +231,8 @@ def _visits(nodes: DataFrame, asked: np.ndarray, centres: np.ndarray, k: int, re
     for r in counts:
         reached += r["count"]
         if reached >= recall * total:
-            return r["turn"] + 1
-    return len(centres)
+            return r["turn"] + 1, reached / total
+    return len(centres), 1.0
 
 
 def _search(nodes: DataFrame, k: int, recall: float) -> DataFrame:
@@ -246,9 +246,10 @@ def _search(nodes: DataFrame, k: int, recall: float) -> DataFrame:
 
     wanted = math.ceil(rows / CELL_ROWS)
     centres = _centres(some(nodes, rows, CENTRE_ROWS), wanted) if wanted > 1 else np.zeros((1, width))
-    # Half of the allowed loss is left to the walks.
-    recall = (1 + recall) / 2
-    visits = _visits(nodes, some(nodes.where("asks"), n_queries, SAMPLE), centres, k, recall) if len(centres) > 1 else 1
+    visits, held = 1, 1.0
+    if len(centres) > 1:
+        # Half of the allowed loss, and what the cells leave of theirs, is for the walks.
+        visits, held = _visits(nodes, some(nodes.where("asks"), n_queries, SAMPLE), centres, k, (1 + recall) / 2)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,11 +263,11 @@ def _search(nodes: DataFrame, k: int, recall: float) -> DataFrame:
     kind = nodes.schema["vector"].dataType.simpleString()
     placed = nodes.select("node", "vector", "asks").mapInArrow(
         place, f"node long, vector {kind}, asks boolean, home long, visits array<long>")
-    held = placed.select(F.col("home").alias("cell"), F.lit(0).alias("query")).unionAll(
+    sizes = placed.select(F.col("home").alias("cell"), F.lit(0).alias("query")).unionAll(
         placed.select(F.explode("visits"), F.lit(1))).groupBy("cell").agg(F.count_if(F.col("query") == 0), F.sum("query")).orderBy("cell").collect()
     # A cell of many vectors is cut into shards, which each of its queries visits; many queries are cut into groups.
     plan, tasks = [], 0
-    for cell, n, asking in held:
+    for cell, n, asking in sizes:
         shards, groups = max(1, round(n / CELL_ROWS)), max(1, round(asking / CELL_QUERIES))
         plan.append((cell, tasks, shards, groups))
         tasks += shards * groups
@@ -284,7 +285,7 @@ def _search(nodes: DataFrame, k: int, recall: float) -> DataFrame:
     # The k nearest of a query are spread over the cells that it visits.
     judged = min(k, math.ceil(2 * k / visits))
     return dealt.select("node", "vector", "asks").mapInArrow(
-        _search_cell(width, k, judged, ENTRY_POINTS, recall), "own_node long, node long, score double")
+        _search_cell(width, k, judged, ENTRY_POINTS, recall / held), "own_node long, node long, score double")
 
 
 def nearest_vectors(
