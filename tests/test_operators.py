@@ -191,6 +191,17 @@ def test_cells_are_never_shuffled(spark):
     assert "ENSURE_REQUIREMENTS" not in plan
 
 
+def test_distinct_counts_expand_only_rows_without_a_value(spark, monkeypatch):
+    expanded, explode = [], cubes._explode_labels
+    monkeypatch.setattr(cubes, "_explode_labels", lambda df, names: expanded.append(df) or explode(df, names))
+    df = spark.createDataFrame([("a", "x", "s1"), ("a", "y", "s1"), ("a", "x", "s1"), ("a", None, "s2"), ("b", None, "s1")],
+                               "k string, other string, seg string")
+    cube = feature_cube(df, ["k"], [segment_dimension("seg", ["s1", "s2"])], parse_metrics([{"countDistinct": ["other", "n"]}]))
+    assert sorted(map(tuple, cube.collect())) == [
+        ("a", "geral", 2), ("a", "s1", 2), ("a", "s2", 0), ("b", "geral", 0), ("b", "s1", 0)]
+    assert [df.count() for df in expanded] == [2]
+
+
 def test_busy_keys_have_the_same_cells(spark, monkeypatch):
     expected = sorted(map(tuple, _payments_cube(spark).collect()))
     monkeypatch.setattr(cubes, "BUSY_ROWS", 40)  # some clients have more rows, some fewer
