@@ -8,10 +8,12 @@ those that cannot hold a wanted document.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 STRIPE_BYTES = 32 << 20
+LETTERS = ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+WORD = re.compile(f"([{LETTERS}]*)([.,!|#$%&*]*)")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encode texts word by word and remember the ids of words seen before.
 
     Exact for tokenizers that drop white space and split letters from punctuation:
@@ -33,37 +37,49 @@ class WordEncoder:
     KEPT_WORDS, LONGEST_KEPT = 1_000_000, 64
 
     def __init__(self, definition: bytes):
+        super().__init__({"": b""})
         self._encoder = Tokenizer.from_str(definition.decode())
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: set[str]) -> None:
-        """Find the ids of new words; one that ends in a mark is put together from both parts.
-
-        Only an ASCII letter may stand before the mark: others can turn into a letter
-        and an accent, which would join the mark.
+        self._long: list[str] = []
+        # What the model gets for each letter; None if letters change by their neighbours or tokens of their own look like words.
+        forms = [self._pieces(c) for c in LETTERS]
+        alone = self._pieces(LETTERS) == ["".join(p for form in forms for p in form)]
+        added = any(WORD.fullmatch(t.content) for t in self._encoder.get_added_tokens_decoder().values())
+        self._forms = str.maketrans({c: "".join(form) for c, form in zip(LETTERS, forms)}) if alone and not added else None
+        self._model = self._encoder.model
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._encoder.normalizer, self._encoder.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a new word; one that ends in marks is put together from both parts.
+
+        Only Latin letters are treated so: others can turn into a letter and an accent,
+        which would join the mark.
         """
-        known = self._known
-        marked = [w for w in words if w[-1] in ".,!|" and w[:-1].isalpha() and w[-2].isascii()]
-        plain = list({*(words.difference(marked)), *(w[:-1] for w in marked), *(w[-1] for w in marked)}.difference(known))
-        for word, found in zip(plain, self._encoder.encode_batch_fast(plain, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1]]
+        parts = WORD.fullmatch(word) if self._forms else None
+        if parts is None or not parts[1]:
+            ids = self._encoder.encode(word, add_special_tokens=False).ids
+            found = array("I", ids).tobytes()
+        elif parts[2]:
+            found = self[parts[1]] + self[parts[2]]
+        else:
+            found = array("I", [t.id for t in self._model.tokenize(word.translate(self._forms))]).tobytes()
+        self[word] = found
+        if len(word) > self.LONGEST_KEPT:
+            self._long.append(word)
+        return found
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self._known
-        fresh = set(words).difference(known)
-        if fresh:
-            self._learn(fresh)
-        out = b"".join([known[w] for w in words])
-        if len(known) > self.KEPT_WORDS:
-            known.clear()
-            known[""] = b""
-        for word in fresh:
-            if len(word) > self.LONGEST_KEPT:
-                known.pop(word, None)
+        out = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        for word in self._long:
+            self.pop(word, None)
+        self._long.clear()
+        if len(self) > self.KEPT_WORDS:
+            self.clear()
+            self[""] = b""
         return out
 
 

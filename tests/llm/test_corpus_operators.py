@@ -322,6 +322,28 @@ def test_word_encoder_equals_the_library():
         assert ours.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), ascii(text)
 
 
+def test_latin_words_skip_the_steps_before_the_model():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
+        definition = f.read()
+    library = Tokenizer.from_str(definition.decode())
+    text = "Ação, naïve!! ÉTÉ$$$ straße%%. plain Words"
+    ours, whole = WordEncoder(definition), []
+
+    class Watched:
+        def encode(self, word, **options):
+            whole.append(word)
+            return library.encode(word, **options)
+
+    ours._encoder = Watched()
+    assert ours.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sorted(whole) == ["!!", "$$$", "%%.", ","]
+
+    # A tokenizer with a token of its own that looks like a word keeps the long way.
+    library.add_tokens(["plain"])
+    own = WordEncoder(library.to_str().encode())
+    assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_token_files_give_back_the_ids(spark, docs, no_docs, tmp_path):
     path = str(tmp_path / "ids")
     write_token_files(docs, path, "doc_id", "text", 1)
